@@ -285,3 +285,14 @@ def query_sales(
     if sql is DEFAULT_SALES_SQL and not params:
         params = {"country": DEFAULT_COUNTRY}
     return run_sales_sql(spark, sql, **params)
+
+# DuckDB SQL: the default ad hoc statement with United Kingdom bound.
+QUERY_SALES_SQL = """
+SELECT country,
+       CAST(SUM(CAST(totalamount AS DECIMAL(18,4))) AS DOUBLE) AS total_rev,
+       COUNT(DISTINCT invoiceno) AS total_orders,
+       COUNT(DISTINCT customerid) AS total_customers
+FROM lake_invoice_lines
+WHERE country = 'United Kingdom'
+GROUP BY country
+"""

@@ -46,7 +46,7 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header_name(name) for name in df.columns])
 
 
-def _csv_options(encoding: str, multiline: bool) -> dict[str, str]:
+def csv_read_options(encoding: str, multiline: bool) -> dict[str, str]:
     return {
         "header": "true",
         "encoding": encoding,
@@ -72,7 +72,7 @@ def header_names(
     Spark reads only the first record for this, since no types are inferred.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.options(**_csv_options(encoding, multiline)).csv(paths).columns
+    return spark.read.options(**csv_read_options(encoding, multiline)).csv(paths).columns
 
 
 def object_key(file_path: Column, key_root: str) -> Column:
@@ -110,7 +110,7 @@ def read_landed_text(
     declared = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     df = (
         spark.read.schema(declared)
-        .options(**_csv_options(encoding, multiline))
+        .options(**csv_read_options(encoding, multiline))
         .option("enforceSchema", "false")
         .csv(paths)
     )
