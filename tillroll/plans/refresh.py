@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_money, month_start
 from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.quality import load_row_counts
 from tillroll.schema import INVOICE_DATE_FORMAT, LANDED_ENCODING
 from tillroll.sources.lake import read_sales_table, write_sales_table
 from tillroll.sources.landed import read_sales_csv
@@ -44,7 +45,12 @@ def run_sales_etl(
     observed = lines.observe(read, F.count(F.lit(1)).alias("rows_read"))
     cleaned = clean_lines(observed, date_format).observe(kept, F.count(F.lit(1)).alias("rows_kept"))
     write_sales_table(cleaned, target)
-    counts = (int(read.get["rows_read"]), int(kept.get["rows_kept"]))
+    try:
+        counts = (int(read.get["rows_read"]), int(kept.get["rows_kept"]))
+    except Exception:
+        # Adaptive execution drops plan branches it proves empty, and their
+        # metrics with them; count those loads with one more pass instead.
+        counts = tuple(load_row_counts(lines).first())
     return spark.createDataFrame([counts], LOAD_COUNTS_SCHEMA)
 
 
