@@ -1,11 +1,15 @@
 """The processed sales table: Parquet partitioned by country.
 
 Writes are staged: the new table is first written in full to a fresh folder
-under the checkpoint root, and only when that write has succeeded is it
-published over the target with Spark's overwrite. A load that fails while
-cleaning or writing (a bad date, a lost job) therefore leaves the previous
-table readable. Publishing is a plain Parquet-to-Parquet copy with no
-shuffle; the country layout was already made during staging.
+beside the target (same filesystem), and only when that write has succeeded
+is it published. A load that fails while cleaning or writing (a bad date, a
+lost job) therefore leaves the previous table readable.
+
+Publishing clears the target with Spark's own overwrite (an empty write) and
+then moves the staged country folders in. On HDFS and local disks a move is
+a metadata operation, so publishing costs the same whatever the table size;
+the data is written exactly once. Should a move fail, the complete new table
+is copied from the staging folder instead.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import PARTITION_COLUMN, PREVIEW_COUNTRY, SALES_COLUMNS, SALES_SCHEMA
-from tillroll.sources.storage import new_scratch_dir, remove_own_folder
+from tillroll.sources.storage import move_children, remove_own_folder, staging_beside
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +44,7 @@ def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
     tasks, instead of hashing every market into exactly one task.
     """
     spark = df.sparkSession
-    staging = new_scratch_dir(spark, "sales-staging")
+    staging = staging_beside(path)
     out = df.select(*[F.col(c) for c in SALES_COLUMNS])
     if rebalance:
         out = out.hint("rebalance", PARTITION_COLUMN)
@@ -50,7 +54,9 @@ def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
         remove_own_folder(spark, staging)
         raise
     try:
-        _write_partitioned(read_sales_table(spark, staging), path, "overwrite")
+        _write_partitioned(spark.createDataFrame([], SALES_SCHEMA), path, "overwrite")
+        if not move_children(spark, staging, path, f"{PARTITION_COLUMN}="):
+            _write_partitioned(read_sales_table(spark, staging), path, "overwrite")
     except Exception as error:
         raise RuntimeError(
             f"publishing to {path} failed; the complete new table is kept at {staging}"

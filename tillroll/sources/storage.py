@@ -27,6 +27,12 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_beside(path: str) -> str:
+    """A fresh folder next to ``path``, on the same filesystem, hidden from readers of its parent."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,3 +52,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hadoop_path = _filesystem(spark, path)
     if fs.exists(hadoop_path):
         fs.delete(hadoop_path, True)
+
+
+def move_children(spark: SparkSession, source: str, target: str, prefix: str) -> bool:
+    """Move every entry of ``source`` whose name starts with ``prefix`` into ``target``.
+
+    ``source`` must be a folder this library made. Returns False, having
+    moved nothing, when the filesystem cannot move folders between the two
+    locations.
+    """
+    fs, source_path = _filesystem(spark, source)
+    target_fs, target_path = _filesystem(spark, target)
+    if fs.getUri().toString() != target_fs.getUri().toString():
+        return False
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    children = [s.getPath() for s in fs.listStatus(source_path) if s.getPath().getName().startswith(prefix)]
+    fs.mkdirs(target_path)
+    for child in children:
+        if not fs.rename(child, Path(target_path, child.getName())):
+            raise RuntimeError(f"could not move {child.toString()} into {target}")
+    return True
