@@ -55,12 +55,16 @@ def test_filters_reach_the_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,United Kingdom)]" in plan
 
 
-@pytest.mark.parametrize("name", sorted(n for n in dir(jobs) if not n.startswith("_")))
+REPORTS = sorted(
+    name
+    for name, value in vars(jobs).items()
+    if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == jobs.__name__
+)
+
+
+@pytest.mark.parametrize("name", REPORTS)
 def test_no_python_rows_cross_joins_or_sketchy_nodes(spark, small_tables, name):
-    job = getattr(jobs, name)
-    if not callable(job) or getattr(job, "__module__", "") != jobs.__name__:
-        pytest.skip("not a report")
-    df = job(spark, small_tables)
+    df = getattr(jobs, name)(spark, small_tables)
     plan = plan_text(df)
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"

@@ -61,21 +61,18 @@ def lenient_invoice_date(name: str) -> Column:
     """Invoice date text as a zone-less timestamp, null when it is not a valid date.
 
     Used by quality reports, which count bad dates instead of failing on them.
+    Text of the right shape is split once into its numbers; an impossible
+    date such as 2/30 gives null.
     """
     text = F.col(name)
+    parts = F.split(text, "[/ :]")
 
-    def part(index: int) -> Column:
-        return F.regexp_extract(text, INVOICE_DATE_PATTERN, index)
+    def number(index: int) -> Column:
+        return F.get(parts, index).cast("int")
 
-    seconds = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
     return F.when(
         text.rlike(INVOICE_DATE_PATTERN),
         F.try_make_timestamp_ntz(
-            part(3).cast("int"),
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            seconds.cast("int"),
+            number(2), number(0), number(1), number(3), number(4), F.coalesce(number(5), F.lit(0))
         ),
     )
