@@ -200,6 +200,14 @@ LEFT JOIN r ON r.reason = k.reason
 GROUP BY k.reason
 """
 
+# DuckDB SQL: dropped landed lines with the first rule each fails.
+QUARANTINE_LINES_SQL = f"""
+WITH typed AS ({_TYPED})
+SELECT *, CASE WHEN customerid IS NULL THEN 'missing_customer' ELSE 'non_positive' END AS reason
+FROM typed
+WHERE NOT (customerid IS NOT NULL AND coalesce(quantity > 0 AND unitprice > 0 AND NOT isnan(unitprice), false))
+"""
+
 # DuckDB SQL: returned units and value per market.
 RETURNS_BY_COUNTRY_SQL = f"""
 WITH typed AS ({_TYPED})

@@ -243,6 +243,11 @@ def dropped_lines_by_reason(spark: SparkSession, tables_dir: str, quarantine_pat
     return cleaning.dropped_lines_by_reason(typed)
 
 
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines a load drops, each with the first rule it fails."""
+    return cleaning.quarantine_lines(_typed(spark, tables_dir))
+
+
 def returns_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.returns_by_country(_typed(spark, tables_dir))
 
