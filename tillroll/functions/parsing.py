@@ -61,18 +61,18 @@ def lenient_invoice_date(name: str) -> Column:
     """Invoice date text as a zone-less timestamp, null when it is not a valid date.
 
     Used by quality reports, which count bad dates instead of failing on them.
-    Text of the right shape is split once into its numbers; an impossible
-    date such as 2/30 gives null.
+    Text is split once into its numbers and an impossible date such as 2/30
+    gives null. The shape check enters as a null-or-zero term added to the
+    year rather than as a condition around the parse: expressions inside a
+    conditional branch are not shared, which would split the text six times.
     """
     text = F.col(name)
     parts = F.split(text, "[/ :]")
+    shape_ok = F.when(text.rlike(INVOICE_DATE_PATTERN), F.lit(0))
 
     def number(index: int) -> Column:
-        return F.get(parts, index).cast("int")
+        return F.get(parts, index).try_cast("int")
 
-    return F.when(
-        text.rlike(INVOICE_DATE_PATTERN),
-        F.try_make_timestamp_ntz(
-            number(2), number(0), number(1), number(3), number(4), F.coalesce(number(5), F.lit(0))
-        ),
+    return F.try_make_timestamp_ntz(
+        number(2) + shape_ok, number(0), number(1), number(3), number(4), F.coalesce(number(5), F.lit(0))
     )
