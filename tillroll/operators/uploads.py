@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import lenient_invoice_date
 from tillroll.schema import SOURCE_FILE
+from tillroll.sources.landed import TYPED_LANDED_LINES_SQL
 
 EVENT_FIELDS = ("event_time", "event_name", "bucket", "object_key", "object_size", "sequencer")
 
@@ -51,6 +53,47 @@ def landing_file_reconciliation(events: DataFrame, lines: DataFrame) -> DataFram
     return both.select("object_key", "events", "lines", status.alias("status"))
 
 
+def late_arrivals_by_file(typed: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
+    """Per landed file, the lines dated more than ``days`` days before the file was uploaded.
+
+    The upload time of a file is the earliest event time announced for its
+    key; a file without any announcement has null ``uploaded_at`` and
+    ``late_lines``. Lines are first reduced to one row per (file, invoice
+    day), so however large one file is, the join with the announcements
+    carries at most one row per calendar day for it.
+    """
+    dated = typed.select(SOURCE_FILE, lenient_invoice_date("invoicedate").alias("_at"))
+    per_day = dated.groupBy(SOURCE_FILE, F.col("_at").cast("date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_at").alias("_oldest")
+    )
+    uploads = events.groupBy(F.col("object_key").alias(SOURCE_FILE)).agg(F.min("event_time").alias("uploaded_at"))
+    joined = per_day.join(uploads, SOURCE_FILE, "left")
+    late_day = F.col("_day") < F.date_sub(F.col("uploaded_at").cast("date"), days)
+    return joined.groupBy(SOURCE_FILE, "uploaded_at").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum(F.when(F.col("_day").isNotNull(), F.col("_lines")).otherwise(0)).alias("dated_lines"),
+        F.when(
+            F.col("uploaded_at").isNotNull(),
+            F.sum(F.when(late_day, F.col("_lines")).otherwise(0)),
+        ).alias("late_lines"),
+        F.min("_oldest").alias("oldest_invoice_at"),
+    )
+
+
+# DuckDB SQL: lines dated over a week before their file's upload.
+LATE_ARRIVALS_BY_FILE_SQL = f"""
+WITH typed AS ({TYPED_LANDED_LINES_SQL}),
+d AS (SELECT source_file, try_strptime(invoicedate, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) AS at FROM typed),
+u AS (SELECT object_key, min(event_time) AS uploaded_at FROM upload_events GROUP BY 1)
+SELECT d.source_file, u.uploaded_at, count(*) AS lines, count(d.at) AS dated_lines,
+       CASE WHEN u.uploaded_at IS NULL THEN NULL
+            ELSE count(*) FILTER (WHERE CAST(d.at AS DATE) < CAST(u.uploaded_at AS DATE) - INTERVAL 7 DAY) END
+         AS late_lines,
+       min(d.at) AS oldest_invoice_at
+FROM d LEFT JOIN u ON u.object_key = d.source_file
+GROUP BY d.source_file, u.uploaded_at
+"""
+
 # DuckDB SQL: one row per event id.
 UPLOAD_EVENT_DEDUP_SQL = """
 SELECT event_id,

@@ -268,6 +268,10 @@ def landing_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def late_arrivals_by_file(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return uploads.late_arrivals_by_file(_typed(spark, tables_dir), upload_events_table(spark, tables_dir), days)
+
+
 # Ad hoc SQL.
 
 # A statement with one bound parameter: a market's revenue, orders and customers.
