@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.schema import INVOICE_DATE_FORMAT, NULL_TOKENS
 
 # Invoice date text: M/d/yyyy H:mm with optional :ss, leading zeros optional.
-INVOICE_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+# Seconds stop at 59 as in the strict parser (a timestamp builder would roll 60 over).
+INVOICE_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::([0-5]\d))?$"
 
 
 def is_null_token(text: Column) -> Column:

@@ -9,6 +9,7 @@ extra pass over the data.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ from tillroll.sources.landed import read_sales_csv
 
 LOAD_COUNTS_SCHEMA = "rows_read bigint, rows_kept bigint"
 
+log = logging.getLogger(__name__)
+
 
 def run_sales_etl(
     spark: SparkSession,
@@ -51,6 +54,7 @@ def run_sales_etl(
         # Adaptive execution drops plan branches it proves empty, and their
         # metrics with them; count those loads with one more pass instead.
         counts = tuple(load_row_counts(lines).first())
+    log.info("sales load into %s: %d lines read, %d kept", target, counts[0], counts[1])
     return spark.createDataFrame([counts], LOAD_COUNTS_SCHEMA)
 
 
