@@ -9,6 +9,8 @@ The jobs need no special configuration to be correct. For speed at scale:
   100 TB scan is about 400,000 tasks, each comfortably inside executor memory;
 - the initial shuffle partition count is set high and left to adaptive
   coalescing, so one setting serves both small and very large inputs;
+- streaming state goes to RocksDB on large clusters, so state larger than
+  executor memory spills to local disk and checkpoints only what changed;
 - time zone is UTC: results do not depend on it, but "today" does.
 """
 
@@ -23,7 +25,7 @@ def recommended_conf(cores: int, large: bool = False) -> dict[str, str]:
     """Settings for ``cores`` executor cores; ``large`` for inputs of many terabytes."""
     split = 256 * MIB if large else 64 * MIB
     initial_partitions = max(8, cores * (8 if large else 2))
-    return {
+    conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,6 +36,12 @@ def recommended_conf(cores: int, large: bool = False) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
+    if large:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return conf
 
 
 def build_session(app_name: str = "tillroll", master: str | None = None, cores: int = 8, large: bool = False,

@@ -30,33 +30,36 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SALES_SCHEMA).parquet(path)
 
 
-def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
-    df.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+def _write(df: DataFrame, path: str, mode: str, partition_by: str | None) -> None:
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
-def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
-    """Replace the table at ``path`` with ``df``: one folder per country value.
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = False) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, publishing only after a full write.
 
-    Everything previously under ``path`` is replaced, so a country missing
-    from ``df`` has no rows afterwards. Null and empty countries land in the
-    null partition. ``rebalance`` asks adaptive execution to gather each
-    country into few files while splitting a dominant market over several
-    tasks, instead of hashing every market into exactly one task.
+    The new table is written to a fresh staging folder beside ``path``; then
+    Spark's overwrite clears ``path`` and the staged partition folders (or
+    data files) are moved in. If the move is impossible, the staged table is
+    copied instead. If publishing fails, the error names the staging folder,
+    which holds the complete new table.
     """
     spark = df.sparkSession
     staging = staging_beside(path)
-    out = df.select(*[F.col(c) for c in SALES_COLUMNS])
     if rebalance:
-        out = out.hint("rebalance", PARTITION_COLUMN)
+        df = df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
     try:
-        _write_partitioned(out, staging, "errorifexists")
+        _write(df, staging, "errorifexists", partition_by)
     except Exception:
         remove_own_folder(spark, staging)
         raise
+    prefix = f"{partition_by}=" if partition_by else "part-"
     try:
-        _write_partitioned(spark.createDataFrame([], SALES_SCHEMA), path, "overwrite")
-        if not move_children(spark, staging, path, f"{PARTITION_COLUMN}="):
-            _write_partitioned(read_sales_table(spark, staging), path, "overwrite")
+        _write(spark.createDataFrame([], df.schema), path, "overwrite", partition_by)
+        if not move_children(spark, staging, path, prefix):
+            _write(spark.read.schema(df.schema).parquet(staging), path, "overwrite", partition_by)
     except Exception as error:
         raise RuntimeError(
             f"publishing to {path} failed; the complete new table is kept at {staging}"
@@ -64,6 +67,19 @@ def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
     remove_own_folder(spark, staging)
 
 
+def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
+    """Replace the sales table at ``path`` with ``df``: one folder per country value.
+
+    Everything previously under ``path`` is replaced, so a country missing
+    from ``df`` has no rows afterwards. Null and empty countries land in the
+    null partition. ``rebalance`` asks adaptive execution to gather each
+    country into few files while splitting a dominant market over several
+    tasks, instead of hashing every market into exactly one task.
+    """
+    out = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(SALES_COLUMNS, SALES_SCHEMA.fields)])
+    replace_table(out, path, PARTITION_COLUMN, rebalance)
+
+
 def register_sales_table(spark: SparkSession, path: str, name: str = "sales") -> DataFrame:
     """Expose the sales folder at ``path`` as catalog table ``name``.
 

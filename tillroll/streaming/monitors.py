@@ -2,13 +2,16 @@
 
 Two kinds of monitor:
 
-- Running aggregates (revenue per market, revenue per market and hour) are
-  streaming aggregations whose state lives in the checkpoint; each
-  micro-batch emits the changed keys into a change log (see
-  :mod:`tillroll.streaming.changelog`), and the current table is read from it.
-  The hourly windows have no watermark: lines that arrive weeks late, or
-  carry a far-future date, still count. Their state grows with the number of
-  (market, hour) pairs, which is bounded by the calendar, not by the data.
+- Running aggregates are streaming aggregations whose state lives in the
+  checkpoint. Revenue per market has one row per market, so every
+  micro-batch republishes the complete result as a small table (staged, then
+  swapped in). Revenue per market and hour emits only the windows a
+  micro-batch touched into a change log (see
+  :mod:`tillroll.streaming.changelog`), whose size follows the data rather
+  than the number of batches. The hourly windows have no watermark: lines
+  that arrive weeks late, or carry a far-future date, still count. Their
+  state grows with the number of (market, hour) pairs, which the calendar
+  bounds, not the data.
 - Per-file counts (lines read and kept, dirty lines) need no streaming state
   at all: a file source always delivers a file whole within one
   micro-batch, so each batch is aggregated on its own and appended once.
@@ -25,14 +28,16 @@ from tillroll.functions.measures import exact_money
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.quality import file_load_counts, file_quality_counts
 from tillroll.schema import LANDED_ENCODING
+from tillroll.sources.lake import replace_table
+from tillroll.sources.storage import path_exists
 from tillroll.streaming.changelog import read_changes, read_latest, write_batch
 from tillroll.streaming.ingest import apply_trigger
 from tillroll.streaming.sources import landed_stream
 
-COUNTRY_REVENUE_STATE = T.StructType(
+COUNTRY_REVENUE_SCHEMA = T.StructType(
     [
         T.StructField("country", T.StringType(), True),
-        T.StructField("revenue", T.DecimalType(28, 4), True),
+        T.StructField("revenue", T.DoubleType(), True),
         T.StructField("lines", T.LongType(), True),
     ]
 )
@@ -90,14 +95,25 @@ def stream_country_revenue(
     """Running exact revenue and line count per market of the kept lines."""
     kept = clean_lines(landed_stream(spark, landing, encoding=encoding))
     running = kept.groupBy("country").agg(
-        F.sum(exact_money()).alias("revenue"), F.count(F.lit(1)).alias("lines")
+        F.sum(exact_money()).cast("double").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    return apply_trigger(_changes_writer(running, output, checkpoint), available_now, processing_time).start()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_table(batch, output)
+
+    writer = (
+        running.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def read_country_revenue(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest(spark, output, COUNTRY_REVENUE_STATE, ["country"])
-    return latest.select("country", F.col("revenue").cast("double").alias("revenue"), "lines")
+    """The current running figures: one row per market."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], COUNTRY_REVENUE_SCHEMA)
+    return spark.read.schema(COUNTRY_REVENUE_SCHEMA).parquet(output)
 
 
 def stream_hourly_revenue_windows(
