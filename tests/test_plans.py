@@ -79,3 +79,13 @@ def test_growth_window_runs_over_monthly_rows(spark, small_tables):
     plan = plan_text(reports.monthly_revenue_growth(sales_lines_table(spark, small_tables)))
     before_window = plan.split("Window [")[1]
     assert "HashAggregate" in before_window
+
+
+def test_sales_write_splits_a_dominant_market_without_adaptive_execution(spark, small_tables, tmp_path):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        target = str(tmp_path / "sales")
+        write_sales_table(sales_lines_table(spark, small_tables), target)
+        assert read_sales_table(spark, target).count() == sales_lines_table(spark, small_tables).count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -49,7 +49,11 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, reb
     spark = df.sparkSession
     staging = staging_beside(path)
     if rebalance:
-        df = df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+        adaptive = (spark.conf.get("spark.sql.adaptive.enabled", "true") or "").lower() == "true"
+        # Without adaptive execution a rebalance on the partition column is a
+        # plain hash on it, which gives a dominant value one task; rebalance
+        # evenly instead and accept more files per partition.
+        df = df.hint("rebalance", partition_by) if (partition_by and adaptive) else df.hint("rebalance")
     try:
         _write(df, staging, "errorifexists", partition_by)
     except Exception:
