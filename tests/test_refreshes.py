@@ -18,32 +18,34 @@ def sales(spark, table_dirs):
 
 
 def _widget(payload, name):
-    return [(r.position, r.label, r.value) for r in payload.filter(F.col("widget") == name).orderBy("position", "label").collect()]
+    rows = payload.filter(F.col("widget") == name).orderBy("position", "metric").collect()
+    return [(r.position, r.label, r.metric, r.value) for r in rows]
 
 
 def test_dashboard_refresh_bundles_the_five_datasets(sales):
     country = "United Kingdom"
     payload = country_dashboard_refresh(sales, country)
+    assert payload.columns == ["widget", "position", "label", "metric", "value"]
     assert set(r.widget for r in payload.select("widget").distinct().collect()) == {
         "kpis", "top_products", "hourly_orders", "revenue_share", "monthly_revenue"
     }
     cards = markets.country_order_value(sales, country).first()
-    assert [v for _, _, v in _widget(payload, "kpis")] == [
-        cards.total_rev, float(cards.total_orders), cards.aov, float(cards.total_customers)
+    assert [(m, v) for _, _, m, v in _widget(payload, "kpis")] == [
+        ("total_rev", cards.total_rev), ("total_orders", float(cards.total_orders)),
+        ("aov", cards.aov), ("total_customers", float(cards.total_customers)),
     ]
     products = markets.country_top_products(sales, country).collect()
-    assert [(p, v) for p, _, v in _widget(payload, "top_products")] == [
-        (i, float(r.quantity)) for i, r in enumerate(products, 1)
+    assert [(p, label, v) for p, label, _, v in _widget(payload, "top_products")] == [
+        (i, r.description, float(r.quantity)) for i, r in enumerate(products, 1)
     ]
     hours = markets.country_hourly_orders(sales, country).collect()
-    assert [(p, v) for p, _, v in _widget(payload, "hourly_orders")] == [(r.hour, float(r.orders)) for r in hours]
+    assert [(p, v) for p, _, _, v in _widget(payload, "hourly_orders")] == [(r.hour, float(r.orders)) for r in hours]
     months = markets.country_monthly_revenue(sales, country).collect()
-    assert [v for _, _, v in _widget(payload, "monthly_revenue")] == [r.revenue for r in months]
+    assert [v for _, _, _, v in _widget(payload, "monthly_revenue")] == [r.revenue for r in months]
     shares = markets.market_revenue_share(sales).collect()
-    got = {label: v for _, label, v in _widget(payload, "revenue_share")}
+    got = {(label, m): v for _, label, m, v in _widget(payload, "revenue_share")}
     for r in shares:
-        key = r.country if r.country is not None else ""
-        assert got[f"{key}:revenue"] == r.revenue and got[f"{key}:share"] == pytest.approx(r.share)
+        assert got[(r.country, "revenue")] == r.revenue and got[(r.country, "share")] == pytest.approx(r.share)
 
 
 def test_business_refresh_bundles_the_six_reports(sales):

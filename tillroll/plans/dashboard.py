@@ -9,7 +9,7 @@ datasets are returned lazily and, for a single job, as one long table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.markets import (
@@ -21,7 +21,7 @@ from tillroll.operators.markets import (
 )
 from tillroll.schema import DEFAULT_COUNTRY
 
-PAYLOAD_COLUMNS = ("widget", "position", "label", "value")
+PAYLOAD_COLUMNS = ("widget", "position", "label", "metric", "value")
 
 
 def country_dashboard(sales: DataFrame, country: str = DEFAULT_COUNTRY, n: int = 10) -> dict[str, DataFrame]:
@@ -35,65 +35,64 @@ def country_dashboard(sales: DataFrame, country: str = DEFAULT_COUNTRY, n: int =
     }
 
 
-def _rows(widget: str, position, label, value) -> list:
+def _rows(widget: str, position: Column, label: Column, metric: Column, value: Column) -> list[Column]:
     return [
         F.lit(widget).alias("widget"),
         position.cast("int").alias("position"),
         label.cast("string").alias("label"),
+        metric.cast("string").alias("metric"),
         value.cast("double").alias("value"),
     ]
 
 
+def _pairs(names: tuple[str, ...]) -> Column:
+    return F.explode(
+        F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])
+    ).alias("_pair")
+
+
 def country_dashboard_refresh(sales: DataFrame, country: str = DEFAULT_COUNTRY, n: int = 10) -> DataFrame:
     """All five datasets of one refresh as a single long table.
 
-    Columns: ``widget``, ``position`` (order within the widget), ``label``
-    (the category or measure) and ``value``. The share widget has two rows
-    per market: its revenue and its share.
+    Columns: ``widget``; ``position``, the order within the widget (card
+    number, rank, hour, yyyymm); ``label``, the category shown (market,
+    description, hour, month); ``metric``; and ``value``. The share widget
+    has two rows per market, its revenue and its share.
     """
     parts = country_dashboard(sales, country, n)
-    kpis = parts["kpis"].select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("p"), F.lit(name).alias("l"), F.col(name).cast("double").alias("v"))
-                    for i, name in enumerate(("total_rev", "total_orders", "aov", "total_customers"), 1)
-                ]
-            )
-        ).alias("k")
-    ).select(*_rows("kpis", F.col("k.p"), F.col("k.l"), F.col("k.v")))
-    products = parts["top_products"].select(
+    cards = ("total_rev", "total_orders", "aov", "total_customers")
+    kpis = parts["kpis"].select(_pairs(cards)).select(
         *_rows(
-            "top_products",
-            F.row_number().over(
-                Window.orderBy(F.col("quantity").desc_nulls_last(), F.col("description").asc_nulls_last())
-            ),
-            F.col("description"),
-            F.col("quantity"),
+            "kpis",
+            F.array_position(F.array(*[F.lit(c) for c in cards]), F.col("_pair.metric")),
+            F.lit(country),
+            F.col("_pair.metric"),
+            F.col("_pair.value"),
         )
     )
-    hourly = parts["hourly_orders"].select(*_rows("hourly_orders", F.col("hour"), F.col("hour"), F.col("orders")))
-    share = parts["revenue_share"].select(
-        "country",
-        F.explode(
-            F.array(
-                F.struct(F.lit("revenue").alias("m"), F.col("revenue").alias("v")),
-                F.struct(F.lit("share").alias("m"), F.col("share").alias("v")),
-            )
-        ).alias("s"),
-    ).select(
-        *_rows(
-            "revenue_share",
-            F.when(F.col("s.m") == "revenue", F.lit(1)).otherwise(F.lit(2)),
-            F.concat_ws(":", F.coalesce(F.col("country"), F.lit("")), F.col("s.m")),
-            F.col("s.v"),
-        )
+    rank = F.row_number().over(
+        Window.orderBy(F.col("quantity").desc_nulls_last(), F.col("description").asc_nulls_last())
+    )
+    products = parts["top_products"].select(
+        *_rows("top_products", rank, F.col("description"), F.lit("quantity"), F.col("quantity"))
+    )
+    hourly = parts["hourly_orders"].select(
+        *_rows("hourly_orders", F.col("hour"), F.col("hour"), F.lit("orders"), F.col("orders"))
+    )
+    share_rank = F.row_number().over(
+        Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_last())
+    )
+    share = (
+        parts["revenue_share"]
+        .select("country", share_rank.alias("_rank"), _pairs(("revenue", "share")))
+        .select(*_rows("revenue_share", F.col("_rank"), F.col("country"), F.col("_pair.metric"), F.col("_pair.value")))
     )
     monthly = parts["monthly_revenue"].select(
         *_rows(
             "monthly_revenue",
             F.year("month") * 100 + F.month("month"),
             F.date_format("month", "yyyy-MM"),
+            F.lit("revenue"),
             F.col("revenue"),
         )
     )
