@@ -1,6 +1,7 @@
 """Streaming loads and monitors end equal to the batch jobs, across restarts."""
 
 import os
+import time
 from datetime import datetime
 
 import pytest
@@ -128,3 +129,23 @@ def test_new_files_from_redelivered_events(spark, workdir, dirs):
         "a.csv": (datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 9), 1, 2),
         "b.csv": (datetime(2024, 1, 1, 10), datetime(2024, 1, 2, 10), 2, 2),
     }
+
+
+def test_append_stopped_mid_way_counts_every_file_once(spark, workdir, dirs):
+    bucket, checkpoint, target = dirs
+    # Four small exports made up for the test, each a slice of the golden lines.
+    for i in range(4):
+        land(bucket, f"part{i}.csv", "\n".join([HEADER, *LINES[i::4]]) + "\n", 1_000_000 + i)
+    running = ingest.ingest_on_arrival(
+        spark, str(bucket), target, checkpoint, mode=ingest.APPEND,
+        available_now=False, processing_time="1 second", max_files_per_trigger=1,
+    )
+    deadline = time.time() + 120
+    while running.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    running.stop()
+    run(ingest.ingest_on_arrival(spark, str(bucket), target, checkpoint, mode=ingest.APPEND))
+    run(ingest.ingest_on_arrival(spark, str(bucket), target, checkpoint, mode=ingest.APPEND))
+    table = read_sales_table(spark, target)
+    expected = batch_clean(spark, bucket)
+    assert rows(table.select(*expected.columns)) == rows(expected)
