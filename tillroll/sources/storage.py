@@ -1,8 +1,11 @@
-"""Scratch folders and clean-up of folders this library made itself.
-
-Scratch space lives under the session's checkpoint directory
-(``spark.checkpoint.dir``), the shared folder every executor of a cluster can
-reach; a machine-local temporary folder would not survive a lost executor.
+"""Staging and scratch folders, and clean-up of folders this library made itself.
+
+A table write stages its new version in a fresh folder next to the target,
+so that publishing is a move within one filesystem. Other scratch space lives
+under the session's checkpoint directory (``spark.checkpoint.dir``), the
+shared folder every executor of a cluster can reach; a machine-local
+temporary folder would not survive a lost executor. Only folders created by
+these helpers in the same run are ever removed.
 """
 
 from __future__ import annotations
@@ -47,7 +50,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this library created earlier in the same run.
 
-    Only ever called with paths returned by :func:`new_scratch_dir`.
+    Only ever called with paths returned by :func:`new_scratch_dir` or
+    :func:`staging_beside`.
     """
     fs, hadoop_path = _filesystem(spark, path)
     if fs.exists(hadoop_path):
