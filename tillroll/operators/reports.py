@@ -183,6 +183,39 @@ def top_customers_per_country(sales: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def repeat_customers_by_country(sales: DataFrame) -> DataFrame:
+    """Customers per market, those with two or more orders there, and their share."""
+    per_customer = sales.groupBy("country", "customerid").agg(orders().alias("_orders"))
+    counts = per_customer.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
+    )
+    return counts.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers active in each month after the month of their first purchase.
+
+    A customer's cohort is the calendar month of their first line; for every
+    later month in which they bought, they count at ``months_since`` months
+    after it (0 is the first month itself). The cohort month is a window
+    minimum over each customer's distinct active months, at most one row per
+    calendar month, so no customer is ever large.
+    """
+    active = sales.select("customerid", month_start().alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customerid"))
+    with_cohort = active.withColumn("cohort_month", cohort)
+    offsets = with_cohort.withColumn(
+        "months_since",
+        F.months_between(F.col("month").cast("date"), F.col("cohort_month").cast("date")).cast("int"),
+    )
+    retained = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return retained.select(
+        "cohort_month", "months_since", "customers", (F.col("customers") / size).alias("retention")
+    )
+
+
 _REV = "CAST(sum(CAST(totalamount AS DECIMAL(18,4))) AS DOUBLE)"
 
 # DuckDB SQL: the ten highest-revenue markets.
@@ -281,3 +314,25 @@ r AS (
 SELECT country, rank, customerid, lifetime_spend, total_orders, avg_spend_per_order
 FROM r WHERE rank <= 10
 """
+
+# DuckDB SQL: repeat buyers per market.
+REPEAT_CUSTOMERS_BY_COUNTRY_SQL = """
+WITH c AS (SELECT country, customerid, count(DISTINCT invoiceno) AS n FROM lake_invoice_lines GROUP BY 1, 2)
+SELECT country, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_rate
+FROM c GROUP BY country
+"""
+
+# DuckDB SQL: monthly cohort retention.
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customerid, CAST(date_trunc('month', invoicedate) AS TIMESTAMP) AS month
+           FROM lake_invoice_lines),
+c AS (SELECT customerid, month, min(month) OVER (PARTITION BY customerid) AS cohort_month FROM a),
+r AS (SELECT cohort_month,
+             CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+             count(*) AS customers
+      FROM c GROUP BY 1, 2)
+SELECT cohort_month, months_since, customers,
+       customers / max(CASE WHEN months_since = 0 THEN customers END) OVER (PARTITION BY cohort_month) AS retention
+FROM r
+"""

@@ -80,6 +80,14 @@ def top_customers_per_country(spark: SparkSession, tables_dir: str, n: int = 10)
     return reports.top_customers_per_country(_sales(spark, tables_dir), n)
 
 
+def repeat_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.repeat_customers_by_country(_sales(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(_sales(spark, tables_dir))
+
+
 # Dashboard datasets.
 
 def country_kpis(spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
