@@ -89,3 +89,33 @@ def test_sales_write_splits_a_dominant_market_without_adaptive_execution(spark,
         assert read_sales_table(spark, target).count() == sales_lines_table(spark, small_tables).count()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_sales_write_splits_a_dominant_market_over_several_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.schema import SALES_COLUMNS
+
+    # Synthetic lines made up for the test: nine in ten belong to one market.
+    lines = spark.range(300_000).select(
+        F.col("id").cast("string").alias("invoiceno"),
+        F.lit("A1").alias("stockcode"),
+        F.lit("RED MUG").alias("description"),
+        F.lit(1).cast("bigint").alias("quantity"),
+        F.lit("2024-01-01 10:00:00").cast("timestamp_ntz").alias("invoicedate"),
+        F.lit(2.5).alias("unitprice"),
+        (F.col("id") % 1000).alias("customerid"),
+        F.lit(2.5).alias("totalamount"),
+        F.when(F.col("id") % 10 == 0, F.lit("France")).otherwise(F.lit("United Kingdom")).alias("country"),
+    ).select(*SALES_COLUMNS)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024))
+    try:
+        target = tmp_path / "sales"
+        write_sales_table(lines.repartition(8), str(target))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    uk_files = [p for p in (target / "country=United Kingdom").iterdir() if p.name.endswith(".parquet")]
+    fr_files = [p for p in (target / "country=France").iterdir() if p.name.endswith(".parquet")]
+    assert len(uk_files) > len(fr_files) >= 1
+    assert read_sales_table(spark, str(target)).count() == 300_000
