@@ -149,3 +149,24 @@ def test_append_stopped_mid_way_counts_every_file_once(spark, workdir, dirs):
     table = read_sales_table(spark, target)
     expected = batch_clean(spark, bucket)
     assert rows(table.select(*expected.columns)) == rows(expected)
+
+
+def test_change_log_snapshots_keep_reads_bounded(spark, workdir):
+    from pyspark.sql import types as T
+
+    from tillroll.streaming.changelog import SNAPSHOTS, latest_snapshot, read_changes, read_latest, write_changes
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = str(workdir / "log")
+    expected = {}
+    # Five batches of changed keys, made up for the test.
+    for batch_id in range(5):
+        rows = [(f"k{batch_id % 3}", batch_id * 10), ("all", batch_id)]
+        expected.update(dict(rows))
+        write_changes(spark.createDataFrame(rows, schema), batch_id, path, schema, ["k"], snapshot_every=2)
+    assert latest_snapshot(spark, path) == 4
+    assert (workdir / "log" / SNAPSHOTS / "snapshot_id=2").is_dir()
+    assert {r.k: r.v for r in read_latest(spark, path, schema, ["k"]).collect()} == expected
+    assert read_changes(spark, path, schema).filter("batch_id < 4").count() == 0
+    write_changes(spark.createDataFrame([("k9", 7)], schema), 5, path, schema, ["k"], snapshot_every=2)
+    assert {r.k: r.v for r in read_latest(spark, path, schema, ["k"]).collect()} == {**expected, "k9": 7}

@@ -47,6 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside folder ``path``."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this library created earlier in the same run.
 

@@ -30,7 +30,7 @@ from tillroll.operators.quality import file_load_counts, file_quality_counts
 from tillroll.schema import LANDED_ENCODING
 from tillroll.sources.lake import replace_table
 from tillroll.sources.storage import path_exists
-from tillroll.streaming.changelog import read_changes, read_latest, write_batch
+from tillroll.streaming.changelog import read_changes, read_latest, write_batch, write_changes
 from tillroll.streaming.ingest import apply_trigger
 from tillroll.streaming.sources import landed_stream
 
@@ -72,9 +72,9 @@ FILE_QUALITY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _changes_writer(aggregated: DataFrame, output: str, checkpoint: str):
+def _changes_writer(aggregated: DataFrame, output: str, checkpoint: str, schema: T.StructType, keys, snapshot_every):
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, output)
+        write_changes(batch, batch_id, output, schema, keys, snapshot_every)
 
     return (
         aggregated.writeStream.outputMode("update")
@@ -124,6 +124,7 @@ def stream_hourly_revenue_windows(
     encoding: str = LANDED_ENCODING,
     available_now: bool = True,
     processing_time: str | None = None,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Revenue and lines per market in whole-hour windows of invoice time."""
     kept = clean_lines(landed_stream(spark, landing, encoding=encoding))
@@ -137,7 +138,8 @@ def stream_hourly_revenue_windows(
         "revenue",
         "lines",
     )
-    return apply_trigger(_changes_writer(flat, output, checkpoint), available_now, processing_time).start()
+    writer = _changes_writer(flat, output, checkpoint, HOURLY_REVENUE_STATE, ["country", "window_start"], snapshot_every)
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def read_hourly_revenue_windows(spark: SparkSession, output: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schema import UPLOAD_EVENT_SCHEMA
-from tillroll.streaming.changelog import read_latest, write_batch
+from tillroll.streaming.changelog import read_latest, write_changes
 from tillroll.streaming.ingest import apply_trigger
 
 EVENT_STATE = T.StructType(
@@ -38,6 +38,7 @@ def stream_new_files_from_events(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Track every uploaded object announced by notification files under ``notifications``."""
     reader = spark.readStream.schema(UPLOAD_EVENT_SCHEMA)
@@ -51,7 +52,7 @@ def stream_new_files_from_events(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, output)
+        write_changes(batch, batch_id, output, EVENT_STATE, ["object_key", "event_id"], snapshot_every)
 
     writer = per_event.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, available_now, processing_time).start()
