@@ -170,3 +170,13 @@ def test_change_log_snapshots_keep_reads_bounded(spark, workdir):
     assert read_changes(spark, path, schema).filter("batch_id < 4").count() == 0
     write_changes(spark.createDataFrame([("k9", 7)], schema), 5, path, schema, ["k"], snapshot_every=2)
     assert {r.k: r.v for r in read_latest(spark, path, schema, ["k"]).collect()} == {**expected, "k9": 7}
+
+
+def test_late_export_with_an_old_time_stamp_still_loads(spark, dirs):
+    bucket, checkpoint, target = dirs
+    land(bucket, "a.csv", FIRST, 40 * 86_400)
+    run(ingest.ingest_on_arrival(spark, str(bucket), target, checkpoint, mode=ingest.APPEND))
+    # Lands after a.csv but carries a time stamp thirty days older.
+    land(bucket, "b.csv", SECOND, 10 * 86_400)
+    run(ingest.ingest_on_arrival(spark, str(bucket), target, checkpoint, mode=ingest.APPEND))
+    assert read_sales_table(spark, target).count() == batch_clean(spark, bucket).count()
