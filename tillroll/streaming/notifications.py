@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.schema import UPLOAD_EVENT_SCHEMA
 from tillroll.streaming.changelog import read_latest, write_changes
 from tillroll.streaming.ingest import apply_trigger
+from tillroll.streaming.sources import MAX_FILE_AGE
 
 EVENT_STATE = T.StructType(
     [
@@ -39,9 +40,14 @@ def stream_new_files_from_events(
     available_now: bool = True,
     processing_time: str | None = None,
     snapshot_every: int = 50,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
-    """Track every uploaded object announced by notification files under ``notifications``."""
-    reader = spark.readStream.schema(UPLOAD_EVENT_SCHEMA)
+    """Track every uploaded object announced by notification files under ``notifications``.
+
+    Notification files up to ``max_file_age`` older than the newest one seen
+    are still read, so a late batch of redeliveries is not skipped.
+    """
+    reader = spark.readStream.schema(UPLOAD_EVENT_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     events = reader.parquet(notifications)
