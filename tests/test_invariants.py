@@ -69,3 +69,26 @@ def test_order_totals_match_order_value_for_single_market_invoices(sales):
     aov = {r.country: r.avg_order_value for r in reports.order_value_by_country(clean, 0).collect()}
     for country, value in aov.items():
         assert mean[country] == pytest.approx(value, rel=1e-9)
+
+
+def test_weekdays_add_up_to_each_market(sales):
+    week = reports.weekday_revenue_by_country(sales)
+    assert {r.weekday for r in week.select("weekday").distinct().collect()} <= set(range(1, 8))
+    summed = week.groupBy("country").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    kpis = {r.country: r.total_rev for r in markets.kpis_by_country(sales).collect()}
+    pairs = sales.select("country", "invoiceno", F.dayofweek("invoicedate").alias("d")).distinct()
+    invoice_days = {r.country: r[1] for r in pairs.groupBy("country").count().collect()}
+    for row in summed.collect():
+        assert row.revenue == pytest.approx(kpis[row.country], rel=1e-12)
+        assert row.orders == invoice_days[row.country]
+
+
+def test_each_customer_is_new_exactly_once(sales):
+    split = reports.new_customer_revenue_by_month(sales)
+    totals = split.agg(
+        F.sum("new_customers").alias("new"),
+        F.sum(F.col("new_customer_revenue") + F.col("returning_customer_revenue")).alias("revenue"),
+    ).first()
+    known = sales.filter(F.col("customerid").isNotNull())
+    assert totals.new == known.select("customerid").distinct().count()
+    assert totals.revenue == pytest.approx(known.agg(money_sum().alias("t")).first().t, rel=1e-12)

@@ -216,6 +216,48 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def weekday_revenue_by_country(sales: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per market and ISO day of week (1 Monday .. 7 Sunday).
+
+    The weekly shape behind staffing and promotion timing. An invoice counts
+    once on each weekday its lines are dated, so when every invoice has one
+    date the orders add up across the week.
+    """
+    # dayofweek counts 1 = Sunday .. 7 = Saturday; shift it to Monday = 1.
+    iso_weekday = ((F.dayofweek("invoicedate") + 5) % 7 + 1).cast("bigint")
+    return sales.groupBy("country", iso_weekday.alias("weekday")).agg(
+        revenue().alias("revenue"), orders().alias("orders")
+    )
+
+
+def new_customer_revenue_by_month(sales: DataFrame) -> DataFrame:
+    """Per calendar month, customers buying for the first time versus returning, and their revenue.
+
+    A customer is new in the month of their first line and returning in every
+    later month they buy. Lines are first summed per customer and month (map-side,
+    so even a customer with a third of all lines is pre-summed in each task), and
+    the first month is a window minimum over those few rows per customer. Lines
+    without a customer id belong to nobody and are left out.
+    """
+    per_month = (
+        sales.filter(F.col("customerid").isNotNull())
+        .groupBy("customerid", month_start().alias("month"))
+        .agg(F.sum(exact_money()).alias("_exact"))
+    )
+    first_month = F.min("month").over(Window.partitionBy("customerid"))
+    flagged = per_month.withColumn("_new", F.col("month") == first_month)
+    return flagged.groupBy("month").agg(
+        F.count_if(F.col("_new")).alias("new_customers"),
+        F.count_if(~F.col("_new")).alias("returning_customers"),
+        F.coalesce(F.sum(F.when(F.col("_new"), F.col("_exact"))).cast("double"), F.lit(0.0)).alias(
+            "new_customer_revenue"
+        ),
+        F.coalesce(F.sum(F.when(~F.col("_new"), F.col("_exact"))).cast("double"), F.lit(0.0)).alias(
+            "returning_customer_revenue"
+        ),
+    )
+
+
 _REV = "CAST(sum(CAST(totalamount AS DECIMAL(18,4))) AS DOUBLE)"
 
 # DuckDB SQL: the ten highest-revenue markets.
@@ -336,3 +378,24 @@ SELECT cohort_month, months_since, customers,
        customers / max(CASE WHEN months_since = 0 THEN customers END) OVER (PARTITION BY cohort_month) AS retention
 FROM r
 """
+
+# DuckDB SQL: revenue and orders per market and ISO weekday.
+WEEKDAY_REVENUE_BY_COUNTRY_SQL = f"""
+SELECT country, CAST(isodow(invoicedate) AS BIGINT) AS weekday, {_REV} AS revenue,
+       count(DISTINCT invoiceno) AS orders
+FROM lake_invoice_lines GROUP BY 1, 2
+"""
+
+# DuckDB SQL: first-time and returning customers and their revenue per month.
+NEW_CUSTOMER_REVENUE_BY_MONTH_SQL = """
+WITH a AS (SELECT customerid, CAST(date_trunc('month', invoicedate) AS TIMESTAMP) AS month,
+                  sum(CAST(totalamount AS DECIMAL(18,4))) AS r
+           FROM lake_invoice_lines WHERE customerid IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, month = min(month) OVER (PARTITION BY customerid) AS is_new FROM a)
+SELECT month,
+       count(*) FILTER (WHERE is_new) AS new_customers,
+       count(*) FILTER (WHERE NOT is_new) AS returning_customers,
+       coalesce(CAST(sum(r) FILTER (WHERE is_new) AS DOUBLE), 0.0) AS new_customer_revenue,
+       coalesce(CAST(sum(r) FILTER (WHERE NOT is_new) AS DOUBLE), 0.0) AS returning_customer_revenue
+FROM c GROUP BY month
+"""

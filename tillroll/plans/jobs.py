@@ -88,6 +88,14 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.customer_cohort_retention(_sales(spark, tables_dir))
 
 
+def weekday_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekday_revenue_by_country(_sales(spark, tables_dir))
+
+
+def new_customer_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.new_customer_revenue_by_month(_sales(spark, tables_dir))
+
+
 # Dashboard datasets.
 
 def country_kpis(spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
