@@ -90,7 +90,10 @@ def register_sales_table(spark: SparkSession, path: str, name: str = "sales") ->
     The table is external (dropping it never deletes data) and partitioned by
     country; its partitions are recovered from the folder so that every
     country is visible. An existing managed table of that name is refused.
+    A temporary view of that name would shadow the table in SQL, so it is
+    dropped first.
     """
+    spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(name):
         existing = spark.catalog.getTable(name)
         if (existing.tableType or "").upper() == "MANAGED":
