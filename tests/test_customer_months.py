@@ -39,3 +39,10 @@ def test_weekday_numbers_start_on_monday(spark):
         ("France", 7): (5.0, 1),
         (None, 7): (0.5, 1),
     }
+
+
+def test_basket_size_counts_each_order_in_its_market(spark):
+    sales = spark.createDataFrame(LINES + [_line(None, datetime(2024, 4, 1), 7, 1.0)], SALES_SCHEMA)
+    rows = {r.country: tuple(r)[1:] for r in reports.basket_size_by_country(sales).collect()}
+    # France: order 1 has two copies of one product, orders 2, 3 and 4 one line each.
+    assert rows == {"France": (4, 1.25, 1.0, 1.25), None: (1, 1.0, 1.0, 1.0)}

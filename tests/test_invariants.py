@@ -92,3 +92,14 @@ def test_each_customer_is_new_exactly_once(sales):
     known = sales.filter(F.col("customerid").isNotNull())
     assert totals.new == known.select("customerid").distinct().count()
     assert totals.revenue == pytest.approx(known.agg(money_sum().alias("t")).first().t, rel=1e-12)
+
+
+def test_baskets_add_up_to_market_lines_and_orders(sales):
+    baskets = {r.country: r for r in reports.basket_size_by_country(sales).collect()}
+    lines = {r.country: r[1] for r in sales.filter(F.col("invoiceno").isNotNull()).groupBy("country").count().collect()}
+    for row in markets.kpis_by_country(sales).collect():
+        if row.total_orders:
+            basket = baskets[row.country]
+            assert basket.orders == row.total_orders
+            assert basket.avg_lines_per_order * basket.orders == pytest.approx(lines[row.country])
+            assert 1 <= basket.avg_products_per_order <= basket.avg_lines_per_order

@@ -258,6 +258,31 @@ def new_customer_revenue_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_by_country(sales: DataFrame) -> DataFrame:
+    """Average basket per market: lines, distinct products and units per order.
+
+    An order in a market is its lines there. Orders are summed first per
+    (market, invoice), so a dominant market is spread over many tasks by
+    invoice, and the per-market means run over one row per order. Lines
+    without an invoice number belong to no order and are left out.
+    """
+    per_order = (
+        sales.filter(F.col("invoiceno").isNotNull())
+        .groupBy("country", "invoiceno")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.countDistinct("stockcode").alias("_products"),
+            F.sum("quantity").alias("_units"),
+        )
+    )
+    return per_order.groupBy("country").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("_lines").alias("avg_lines_per_order"),
+        F.avg("_products").alias("avg_products_per_order"),
+        F.avg("_units").alias("avg_units_per_order"),
+    )
+
+
 _REV = "CAST(sum(CAST(totalamount AS DECIMAL(18,4))) AS DOUBLE)"
 
 # DuckDB SQL: the ten highest-revenue markets.
@@ -399,3 +424,12 @@ SELECT month,
        coalesce(CAST(sum(r) FILTER (WHERE NOT is_new) AS DOUBLE), 0.0) AS returning_customer_revenue
 FROM c GROUP BY month
 """
+
+# DuckDB SQL: average lines, distinct products and units per order in each market.
+BASKET_SIZE_BY_COUNTRY_SQL = """
+WITH o AS (SELECT country, invoiceno, count(*) AS l, count(DISTINCT stockcode) AS p, sum(quantity) AS u
+           FROM lake_invoice_lines WHERE invoiceno IS NOT NULL GROUP BY 1, 2)
+SELECT country, count(*) AS orders, avg(l) AS avg_lines_per_order,
+       avg(p) AS avg_products_per_order, CAST(avg(u) AS DOUBLE) AS avg_units_per_order
+FROM o GROUP BY country
+"""

@@ -96,6 +96,10 @@ def new_customer_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataF
     return reports.new_customer_revenue_by_month(_sales(spark, tables_dir))
 
 
+def basket_size_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.basket_size_by_country(_sales(spark, tables_dir))
+
+
 # Dashboard datasets.
 
 def country_kpis(spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
