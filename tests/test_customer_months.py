@@ -1,8 +1,8 @@
-"""First-time versus returning buyers and the weekday split, on lines built here."""
+"""First-time versus returning buyers, weekdays, baskets and price points, on lines built here."""
 
 from datetime import datetime
 
-from tillroll.operators import reports
+from tillroll.operators import products, reports
 from tillroll.schema import SALES_SCHEMA
 
 
@@ -46,3 +46,17 @@ def test_basket_size_counts_each_order_in_its_market(spark):
     rows = {r.country: tuple(r)[1:] for r in reports.basket_size_by_country(sales).collect()}
     # France: order 1 has two copies of one product, orders 2, 3 and 4 one line each.
     assert rows == {"France": (4, 1.25, 1.0, 1.25), None: (1, 1.0, 1.0, 1.0)}
+
+
+def test_price_variants_keep_codes_with_two_prices(spark):
+    rows = [
+        ("1", "A", "X", 1, datetime(2024, 1, 1), 2.0, 7, 2.0, "France"),
+        ("2", "A", "X", 1, datetime(2024, 1, 2), 1.5, 7, 1.5, "France"),
+        ("3", "A", "X", 1, datetime(2024, 1, 3), None, 7, None, "France"),  # no price: not a price point
+        ("4", "B", "Y", 2, datetime(2024, 1, 4), 3.0, 8, 6.0, "France"),
+        ("5", "B", "Y", 1, datetime(2024, 1, 5), 3.0, 8, 3.0, "France"),  # one price twice
+        ("6", None, "Z", 1, datetime(2024, 1, 6), 1.0, 9, 1.0, None),
+        ("7", None, "Z", 1, datetime(2024, 1, 7), 4.0, 9, 4.0, None),
+    ]
+    found = {r.stockcode: tuple(r)[1:] for r in products.stockcode_price_variants(spark.createDataFrame(rows, SALES_SCHEMA)).collect()}
+    assert found == {"A": (2, 1.5, 2.0, 3), None: (2, 1.0, 4.0, 2)}

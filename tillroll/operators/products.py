@@ -22,6 +22,25 @@ def product_description_variants(sales: DataFrame) -> DataFrame:
     return by_code.filter(F.col("variants") >= 2)
 
 
+def stockcode_price_variants(sales: DataFrame) -> DataFrame:
+    """Stock codes sold at two or more distinct unit prices, with the price range.
+
+    Several prices for one code come from price changes, volume tiers or keying
+    errors, and split any per-price analysis of the product. Lines are first
+    counted per (stock code, price), so the second aggregation sees one row per
+    price point. The null stock code is a group of its own; null prices are not
+    price points.
+    """
+    points = sales.groupBy("stockcode", "unitprice").agg(F.count(F.lit(1)).alias("_lines"))
+    by_code = points.groupBy("stockcode").agg(
+        F.count("unitprice").alias("price_points"),
+        F.min("unitprice").alias("min_price"),
+        F.max("unitprice").alias("max_price"),
+        F.sum("_lines").alias("lines"),
+    )
+    return by_code.filter(F.col("price_points") >= 2)
+
+
 # DuckDB SQL: stock codes with several description spellings.
 PRODUCT_DESCRIPTION_VARIANTS_SQL = """
 SELECT stockcode, count(DISTINCT description) AS variants, count(*) AS lines,
@@ -29,3 +48,11 @@ SELECT stockcode, count(DISTINCT description) AS variants, count(*) AS lines,
 FROM lake_invoice_lines GROUP BY stockcode
 HAVING count(DISTINCT description) >= 2
 """
+
+# DuckDB SQL: stock codes sold at several unit prices.
+STOCKCODE_PRICE_VARIANTS_SQL = """
+SELECT stockcode, count(DISTINCT unitprice) AS price_points, min(unitprice) AS min_price,
+       max(unitprice) AS max_price, count(*) AS lines
+FROM lake_invoice_lines GROUP BY stockcode
+HAVING count(DISTINCT unitprice) >= 2
+"""

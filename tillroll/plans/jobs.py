@@ -186,6 +186,10 @@ def product_description_variants(spark: SparkSession, tables_dir: str) -> DataFr
     return products.product_description_variants(_sales(spark, tables_dir))
 
 
+def stockcode_price_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.stockcode_price_variants(_sales(spark, tables_dir))
+
+
 # Checks of the sales table.
 
 def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
