@@ -15,6 +15,7 @@ the end id, if one is asked for. Very long texts are encoded whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,7 +28,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.scratch import share_file
 from tillroll.llm.words import Texts, running_hash, slices, text_bytes
+from tillroll.sources.tables import read_table
 
 MARK = "▁".encode()
 
@@ -225,12 +228,6 @@ def _model(name: str) -> PieceModel:
         return PieceModel(file.read())
 
 
-def share_model(spark: SparkSession, path: str) -> str:
-    """Send a model file to every executor; returns the name to encode and decode with."""
-    spark.sparkContext.addFile(path)
-    return path.rstrip("/").rpartition("/")[2]
-
-
 def encode_text(text: Column, model: str, end: bool = True) -> Column:
     """A struct of ``ids`` and ``offsets``: piece i covers bytes offsets[i] to offsets[i + 1] of the text."""
 
@@ -262,7 +259,7 @@ def decode_ids(ids: Column, model: str) -> Column:
 
 def encoded_documents(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add the columns ``ids``, ``offsets`` and ``decoded``, in place of any of these names."""
-    model = share_model(docs.sparkSession, model_path)
+    model = share_file(docs.sparkSession, model_path)
     encoded = docs.withColumn("_pieces", encode_text(F.col(text), model))
     return encoded.withColumns(
         {"ids": F.col("_pieces.ids"), "offsets": F.col("_pieces.offsets"), "decoded": decode_ids(F.col("_pieces.ids"), model)}
@@ -271,10 +268,6 @@ def encoded_documents(docs: DataFrame, model_path: str, text: str = "text") -> D
 
 def piece_digests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them, and the bytes its pieces cover."""
-    import os
-
-    from tillroll.sources.tables import read_table
-
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return encoded_documents(docs, model_path).select(
