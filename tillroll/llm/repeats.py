@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,11 @@ def _anchor_hits(docs: DataFrame, block: int, shards: int) -> DataFrame:
 
 
 def _repeated_windows(docs: DataFrame, hits: DataFrame, window: int, block: int, shards: int) -> DataFrame:
-    """Per document the positions of windows that also stand in a document with a smaller id."""
+    """Per document the positions of windows that also stand in a document with a smaller id.
+
+    The join keeps documents without hits, and all columns, so that its shuffle of the
+    texts is the one that :func:`cut_repeats` needs again.
+    """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries(part: pa.RecordBatch, texts: Texts, words: Words) -> pa.RecordBatch:
@@ -129,7 +134,7 @@ def _repeated_windows(docs: DataFrame, hits: DataFrame, window: int, block: int,
             text = np.searchsorted(words.first, start, "right") - 1
             return _pack(shards, whole, text, (start - words.first[text]).astype(np.uint32), part.column("doc_id").to_numpy(), short=False)
 
-        yield from _each_slice(batches, entries)
+        yield from _each_slice((batch.filter(pc.is_valid(batch.column("found"))) for batch in batches), entries)
 
     def compare(shard: pa.Table) -> pa.Table:
         keys, documents, positions = _unpack(shard, np.uint64, np.uint32)
@@ -140,19 +145,23 @@ def _repeated_windows(docs: DataFrame, hits: DataFrame, window: int, block: int,
         return _by_document(documents[later], positions[later])
 
     found = hits.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
-    packed = docs.join(found, "doc_id").mapInArrow(candidates, PACKED)
+    packed = docs.join(found, "doc_id", "left").mapInArrow(candidates, PACKED)
     return packed.groupBy("shard").applyInArrow(compare, "doc_id long, found binary")
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated words cut from ``text``, and a struct ``repeats`` of n_words and n_removed added."""
     block = (window + 1) // 2
-    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter(
-        F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    others = [name for name in docs.columns if name not in (doc_id, text)]
+    rows = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"),
+        F.col(text).alias("text"),
+        *([F.struct(*[F.col(f"`{name}`") for name in others]).alias("others")] if others else []),
     )
     shards = _shards(docs)
-    repeated = _repeated_windows(plain, _anchor_hits(plain, block, shards), window, block, shards)
-    removed = repeated.groupBy("doc_id").agg(F.collect_list("found").alias("found")).select(F.col("doc_id").alias("_id"), "found")
+    plain = rows.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    repeated = _repeated_windows(rows, _anchor_hits(plain, block, shards), window, block, shards)
+    removed = repeated.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def cut(column: pa.Array, found: pa.Array) -> pa.Array:
@@ -181,10 +190,12 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", win
         kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    joined = docs.join(removed, F.col(doc_id).cast("long") == F.col("_id"), "left").withColumn("_cut", cut(F.col(text), F.col("found")))
-    return joined.withColumns(
-        {text: F.when(F.col(text).isNotNull(), F.col("_cut.text")), "repeats": F.struct("_cut.n_words", "_cut.n_removed")}
-    ).drop("_id", "found", "_cut")
+    done = rows.join(removed, "doc_id", "left").withColumn("cut", cut(F.col("text"), F.col("found")))
+    columns = {doc_id: F.col("doc_id").cast(docs.schema[doc_id].dataType), text: F.when(F.col("text").isNotNull(), F.col("cut.text"))}
+    return done.select(
+        *[(columns[name] if name in columns else F.col(f"others.`{name}`")).alias(name) for name in docs.columns],
+        F.struct("cut.n_words", "cut.n_removed").alias("repeats"),
+    )
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
