@@ -31,6 +31,7 @@ from tillroll.llm.words import Texts, Words, find_words, slices, text_bytes, win
 from tillroll.sources.tables import read_table
 
 WINDOW = 13
+FINDINGS = "part int, ids binary, found binary"
 PACKED = "shard int, keys binary, texts binary, marks binary, ids binary"
 
 
@@ -66,11 +67,27 @@ def _unpack(table: pa.Table, key: type, mark: type) -> tuple[np.ndarray, np.ndar
     return keys, np.concatenate(documents), marks
 
 
-def _by_document(documents: np.ndarray, values: np.ndarray) -> pa.Table:
-    order = np.argsort(documents, kind="stable")
-    ids, first = np.unique(documents[order], return_index=True)
-    parts = np.split(values[order], first[1:]) if len(ids) else []
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "found": pa.array([x.tobytes() for x in parts], pa.binary())})
+def _by_part(documents: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """A shard's findings, packed in one row for each of ``parts`` groups of documents."""
+    part = documents % parts
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(edges))
+    cut = lambda x: pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in used], pa.binary())
+    return pa.table({"part": pa.array(used, pa.int32()), "ids": cut(documents[order]), "found": cut(values[order])})
+
+
+def _by_document(packed: DataFrame, kind: type) -> DataFrame:
+    """One row per document with all that the shards found for it."""
+
+    def gather(part: pa.Table) -> pa.Table:
+        documents = np.frombuffer(b"".join(part["ids"].to_pylist()), np.int64)
+        values = np.frombuffer(b"".join(part["found"].to_pylist()), kind)
+        order, starts = _groups(documents)
+        rows = [x.tobytes() for x in np.split(values[order], starts[1:])]
+        return pa.table({"doc_id": pa.array(documents[order][starts], pa.int64()), "found": pa.array(rows, pa.binary())})
+
+    return packed.groupBy("part").applyInArrow(gather, "doc_id long, found binary")
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +123,10 @@ def _anchor_hits(docs: DataFrame, block: int, shards: int) -> DataFrame:
         documents, is_block = documents[order], is_block[order]
         shared = np.minimum.reduceat(documents, starts) != np.maximum.reduceat(documents, starts)
         hit = np.repeat(shared & (np.maximum.reduceat(is_block, starts) > 0), np.diff(np.append(starts, len(keys))))
-        return _by_document(documents[hit], keys[order][hit])
+        return _by_part(documents[hit], keys[order][hit], shards)
 
-    return docs.mapInArrow(look_up, PACKED).groupBy("shard").applyInArrow(match, "doc_id long, found binary")
+    found = docs.mapInArrow(look_up, PACKED).groupBy("shard").applyInArrow(match, FINDINGS)
+    return _by_document(found, np.uint32)
 
 
 def _repeated_windows(docs: DataFrame, hits: DataFrame, window: int, block: int, shards: int) -> DataFrame:
@@ -123,7 +141,7 @@ def _repeated_windows(docs: DataFrame, hits: DataFrame, window: int, block: int,
             keys = word_keys(texts, words)
             runs, first = window_keys(keys, words, block)
             text = np.searchsorted(words.first, first, "right") - 1
-            found = [np.frombuffer(b"".join(x), np.uint32).astype(np.uint64) for x in part.column("found").to_pylist()]
+            found = [np.frombuffer(x, np.uint32).astype(np.uint64) for x in part.column("found").to_pylist()]
             wanted = np.concatenate([x | np.uint64(i << 32) for i, x in enumerate(found)])
             near = np.zeros(len(keys) + 1, np.int64)
             near[first[np.isin((runs >> np.uint64(32)) | (text.astype(np.uint64) << np.uint64(32)), wanted)] + 1] = 1
@@ -142,11 +160,10 @@ def _repeated_windows(docs: DataFrame, hits: DataFrame, window: int, block: int,
         documents, positions = documents[order], positions[order]
         earliest = np.repeat(np.minimum.reduceat(documents, starts), np.diff(np.append(starts, len(keys))))
         later = documents > earliest
-        return _by_document(documents[later], positions[later])
+        return _by_part(documents[later], positions[later], shards)
 
-    found = hits.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
-    packed = docs.join(found, "doc_id", "left").mapInArrow(candidates, PACKED)
-    return packed.groupBy("shard").applyInArrow(compare, "doc_id long, found binary")
+    packed = docs.join(hits, "doc_id", "left").mapInArrow(candidates, PACKED)
+    return _by_document(packed.groupBy("shard").applyInArrow(compare, FINDINGS), np.uint32)
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -160,8 +177,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", win
     )
     shards = _shards(docs)
     plain = rows.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    repeated = _repeated_windows(rows, _anchor_hits(plain, block, shards), window, block, shards)
-    removed = repeated.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    removed = _repeated_windows(rows, _anchor_hits(plain, block, shards), window, block, shards)
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def cut(column: pa.Array, found: pa.Array) -> pa.Array:
@@ -172,7 +188,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", win
             change = np.zeros(len(words.starts) + window + 1, np.int64)
             for first, x in zip(words.first, found[rows].to_pylist()):
                 if x:
-                    at = first + np.frombuffer(b"".join(x), np.uint32)
+                    at = first + np.frombuffer(x, np.uint32)
                     np.add.at(change, at, 1)
                     np.add.at(change, at + window, -1)
             gone = np.cumsum(change)[: len(words.starts)] > 0
