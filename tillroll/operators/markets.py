@@ -27,9 +27,6 @@ from tillroll.functions.measures import (
 from tillroll.functions.ranking import top_n, top_n_per_group
 from tillroll.schema import DEFAULT_COUNTRY
 
-# Largest markets table that is broadcast to the line scan; above it a shuffle join is used.
-MARKETS_BROADCAST_LIMIT = 10_000
-
 
 def _one_market(sales: DataFrame, country: str) -> DataFrame:
     return sales.filter(F.col("country") == F.lit(country))
@@ -186,15 +183,6 @@ def active_customers(
     return recent.groupBy("country").agg(customers().alias("active_customers"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is taken first, so a table that grows past the bound falls
-    back to a shuffle join instead of overloading every executor.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def dashboard_all_markets(sales: DataFrame, markets: DataFrame) -> DataFrame:
     """KPI cards of every market the dashboard offers, in display order.
 
@@ -203,7 +191,7 @@ def dashboard_all_markets(sales: DataFrame, markets: DataFrame) -> DataFrame:
     aggregated. A market with no lines still has a row: null revenue and
     zero counts.
     """
-    offered = bounded_broadcast(markets.select("country", "display_order"), MARKETS_BROADCAST_LIMIT)
+    offered = markets.select("country", "display_order")
     lines = sales.join(offered.select("country"), "country", "left_semi")
     kpis = kpis_by_country(lines)
     joined = offered.join(kpis, "country", "left")

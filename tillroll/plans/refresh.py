@@ -19,7 +19,7 @@ from tillroll.functions.measures import exact_money, month_start
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.quality import load_row_counts
 from tillroll.schema import INVOICE_DATE_FORMAT, LANDED_ENCODING
-from tillroll.sources.lake import read_sales_table, write_sales_table
+from tillroll.sources.lake import read_sales_table, refresh_sales_table, write_sales_table
 from tillroll.sources.landed import read_sales_csv
 
 LOAD_COUNTS_SCHEMA = "rows_read bigint, rows_kept bigint"
@@ -40,7 +40,7 @@ def run_sales_etl(
     Returns one row of counts: ``rows_read`` (every CSV record) and
     ``rows_kept`` (lines written). If any kept line has a date that does not
     parse, the job fails before anything is published and the previous table
-    stays as it was.
+    stays as it was. A SQL table ``sales`` over ``target`` shows the new load.
     """
     read = Observation("rows_read")
     kept = Observation("rows_kept")
@@ -48,6 +48,7 @@ def run_sales_etl(
     observed = lines.observe(read, F.count(F.lit(1)).alias("rows_read"))
     cleaned = clean_lines(observed, date_format).observe(kept, F.count(F.lit(1)).alias("rows_kept"))
     write_sales_table(cleaned, target)
+    refresh_sales_table(spark, target)
     try:
         counts = (int(read.get["rows_read"]), int(kept.get["rows_kept"]))
     except Exception:

@@ -5,11 +5,10 @@ beside the target (same filesystem), and only when that write has succeeded
 is it published. A load that fails while cleaning or writing (a bad date, a
 lost job) therefore leaves the previous table readable.
 
-Publishing clears the target with Spark's own overwrite (an empty write) and
-then moves the staged country folders in. On HDFS and local disks a move is
-a metadata operation, so publishing costs the same whatever the table size;
-the data is written exactly once. Should a move fail, the complete new table
-is copied from the staging folder instead.
+Publishing moves the old table's files aside, moves the staged ones in and then
+lets go of the old ones. On HDFS and local disks a move is a metadata operation,
+so publishing costs the same whatever the table size; the data is written exactly
+once. Should a step fail, the old files are moved back.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import PARTITION_COLUMN, PREVIEW_COUNTRY, SALES_COLUMNS, SALES_SCHEMA
-from tillroll.sources.storage import move_children, remove_own_folder, staging_beside
+from tillroll.sources.storage import move_children, path_exists, qualified, remove_own_folder, staging_beside
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +30,8 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: str | None) -> None:
-    writer = df.write.mode(mode)
+    # Static, whatever the session says: an overwrite replaces the whole table.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -40,11 +40,10 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: str | None) -> Non
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = False) -> None:
     """Replace the Parquet table at ``path`` with ``df``, publishing only after a full write.
 
-    The new table is written to a fresh staging folder beside ``path``; then
-    Spark's overwrite clears ``path`` and the staged partition folders (or
-    data files) are moved in. If the move is impossible, the staged table is
-    copied instead. If publishing fails, the error names the staging folder,
-    which holds the complete new table.
+    The new table is written to a fresh staging folder beside ``path``. The old
+    files then move to a second folder there and the new ones move in. If that
+    fails, the old files return and the error names the staging folder, which
+    holds what is left of the new table.
     """
     spark = df.sparkSession
     staging = staging_beside(path)
@@ -59,16 +58,23 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, reb
     except Exception:
         remove_own_folder(spark, staging)
         raise
-    prefix = f"{partition_by}=" if partition_by else "part-"
+    old, replaced, cleared = staging_beside(path), path_exists(spark, path), False
     try:
-        _write(spark.createDataFrame([], df.schema), path, "overwrite", partition_by)
-        if not move_children(spark, staging, path, prefix):
-            _write(spark.read.schema(df.schema).parquet(staging), path, "overwrite", partition_by)
+        if replaced:
+            move_children(spark, path, old)
+        cleared = True
+        move_children(spark, staging, path)
     except Exception as error:
-        raise RuntimeError(
-            f"publishing to {path} failed; the complete new table is kept at {staging}"
-        ) from error
+        if cleared and path_exists(spark, path):
+            move_children(spark, path, staging)
+        if path_exists(spark, old):
+            move_children(spark, old, path)
+        raise RuntimeError(f"publishing to {path} failed; the old table is back, the new one is kept at {staging}") from error
+    spark.catalog.refreshByPath(path)
     remove_own_folder(spark, staging)
+    if replaced:
+        _write(spark.createDataFrame([], df.schema), old, "overwrite", partition_by)
+        remove_own_folder(spark, old)
 
 
 def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
@@ -109,6 +115,15 @@ def register_sales_table(spark: SparkSession, path: str, name: str = "sales") ->
     return spark.table(name)
 
 
+def refresh_sales_table(spark: SparkSession, path: str, name: str = "sales") -> None:
+    """Register the folder again if table ``name`` shows it, so that SQL sees new and vanished markets."""
+    if not spark.catalog.tableExists(name):
+        return
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
+    if location and qualified(spark, location["data_type"]) == qualified(spark, path):
+        register_sales_table(spark, path, name)
+
+
 def query_sales(spark: SparkSession, sql: str, **params) -> DataFrame:
     """Run Spark SQL against the registered table with named parameters.
 

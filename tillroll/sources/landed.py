@@ -59,8 +59,9 @@ def csv_read_options(encoding: str, multiline: bool) -> dict[str, str]:
         "ignoreTrailingWhiteSpace": "false",
         # A ragged record fails the read instead of shifting fields.
         "mode": "FAILFAST",
+        # Every landed file is an export, whatever its name; Spark itself leaves out
+        # hidden ones, whose names begin with a dot or an underscore.
         "recursiveFileLookup": "true",
-        "pathGlobFilter": "*.csv",
     }
 
 

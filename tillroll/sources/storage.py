@@ -64,21 +64,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hadoop_path, True)
 
 
-def move_children(spark: SparkSession, source: str, target: str, prefix: str) -> bool:
-    """Move every entry of ``source`` whose name starts with ``prefix`` into ``target``.
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its filesystem, so that two spellings of a folder compare equal."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
-    ``source`` must be a folder this library made. Returns False, having
-    moved nothing, when the filesystem cannot move folders between the two
-    locations.
-    """
+
+def move_children(spark: SparkSession, source: str, target: str) -> None:
+    """Move everything in folder ``source`` into ``target``, on the same filesystem."""
     fs, source_path = _filesystem(spark, source)
-    target_fs, target_path = _filesystem(spark, target)
-    if fs.getUri().toString() != target_fs.getUri().toString():
-        return False
+    _, target_path = _filesystem(spark, target)
     Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    children = [s.getPath() for s in fs.listStatus(source_path) if s.getPath().getName().startswith(prefix)]
     fs.mkdirs(target_path)
-    for child in children:
+    for child in [status.getPath() for status in fs.listStatus(source_path)]:
         if not fs.rename(child, Path(target_path, child.getName())):
             raise RuntimeError(f"could not move {child.toString()} into {target}")
-    return True
