@@ -6,14 +6,22 @@ it. The folder goes when the application ends.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.storage import new_scratch_dir
 
 
 def written(df: DataFrame) -> DataFrame:
-    """``df`` as stored in a new folder under ``spark.checkpoint.dir``."""
+    """``df`` as stored in a new folder under ``spark.checkpoint.dir``.
+
+    Where that is not set, as in a session on one machine, a new temporary folder
+    becomes the checkpoint folder.
+    """
     spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     folder = new_scratch_dir(spark, "table")
     df.write.parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
