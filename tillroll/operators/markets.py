@@ -27,6 +27,9 @@ from tillroll.functions.measures import (
 from tillroll.functions.ranking import top_n, top_n_per_group
 from tillroll.schema import DEFAULT_COUNTRY
 
+# Reference day of the active-customers report: the end of the sales history.
+ACTIVE_AS_OF = "2025-12-01"
+
 
 def _one_market(sales: DataFrame, country: str) -> DataFrame:
     return sales.filter(F.col("country") == F.lit(country))
@@ -287,11 +290,11 @@ SELECT country, hour, orders FROM r WHERE rn = 1
 """
 
 # DuckDB SQL: customers per market active in the 90 days before now.
-ACTIVE_CUSTOMERS_SQL = """
+ACTIVE_CUSTOMERS_SQL = f"""
 SELECT country, count(DISTINCT customerid) AS active_customers
 FROM lake_invoice_lines
-WHERE invoicedate >= CAST(localtimestamp AS TIMESTAMP) - INTERVAL 90 DAY
-  AND invoicedate < CAST(localtimestamp AS TIMESTAMP)
+WHERE invoicedate >= TIMESTAMP '{ACTIVE_AS_OF} 00:00:00' - INTERVAL 90 DAY
+  AND invoicedate < TIMESTAMP '{ACTIVE_AS_OF} 00:00:00'
 GROUP BY country
 """
 

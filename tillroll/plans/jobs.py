@@ -18,6 +18,7 @@ from tillroll.plans import business, dashboard
 from tillroll.schema import DEFAULT_COUNTRY, LANDED_HEADER
 from tillroll.sources.landed import typed_landed_table
 from tillroll.sources.lake import query_sales as run_sales_sql
+from tillroll.sources.storage import new_scratch_dir
 from tillroll.sources.tables import (
     dashboard_markets_table,
     landed_lines_table,
@@ -145,8 +146,9 @@ def peak_shopping_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_customers(
-    spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None, days: int = 90
+    spark: SparkSession, tables_dir: str, as_of: datetime | str | None = markets.ACTIVE_AS_OF, days: int = 90
 ) -> DataFrame:
+    """Customers per market who bought in the ``days`` before ``as_of`` (None: now)."""
     return markets.active_customers(_sales(spark, tables_dir), as_of, days)
 
 
@@ -260,10 +262,13 @@ def cast_customer_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dropped_lines_by_reason(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Lines per outcome; with ``quarantine_path`` the dropped lines are also written there."""
+    """Lines per outcome; the dropped lines are also written, by reason, to ``quarantine_path``.
+
+    Without a path they go to a new folder under the session's checkpoint folder.
+    """
     typed = _typed(spark, tables_dir)
-    if quarantine_path is not None:
-        cleaning.quarantine_lines(typed).write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+    path = quarantine_path or new_scratch_dir(spark, "quarantine")
+    cleaning.quarantine_lines(typed).write.mode("overwrite").partitionBy("reason").parquet(path)
     return cleaning.dropped_lines_by_reason(typed)
 
 
