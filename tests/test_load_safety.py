@@ -6,17 +6,18 @@ import pytest
 
 from tillroll.plans.refresh import run_sales_etl
 from tillroll.sources import lake
-from tillroll.sources.lake import read_sales_table, register_sales_table
+from tillroll.sources.lake import append_sales_once, read_sales_table, register_sales_table
+from tillroll.sources.landed import read_sales_csv
 from tillroll.streaming.ingest import ingest_on_arrival
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
 
 
-def export(folder, name, country, age_days=0):
+def export(folder, name, country, age_days=0, quantity="2", price="2.5"):
     """One export with a single made-up line."""
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(HEADER + f"1,A,MUG,2,1/5/2024 10:00,2.5,17,{country}\n", encoding="latin-1")
+    path.write_text(HEADER + f"1,A,MUG,{quantity},1/5/2024 10:00,{price},17,{country}\n", encoding="latin-1")
     stamp = 1_700_000_000 - age_days * 86_400
     os.utime(path, (stamp, stamp))
 
@@ -67,3 +68,59 @@ def test_dynamic_overwrite_mode_and_sql_table(spark, workdir):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         spark.sql("DROP TABLE IF EXISTS sales")
+
+
+def test_batch_loads_and_append_streams_share_a_table(spark, workdir):
+    target = str(workdir / "sales")
+
+    def append():
+        ingest_on_arrival(spark, str(workdir / "in"), target, str(workdir / "check"), mode="append").awaitTermination()
+
+    export(workdir / "full", "a.csv", "France")
+    run_sales_etl(spark, str(workdir / "full"), target)
+    export(workdir / "in", "b.csv", "France")
+    append()
+    assert markets(spark, target) == ["France", "France"]
+    export(workdir / "full", "c.csv", "Spain")
+    run_sales_etl(spark, str(workdir / "full"), target)
+    export(workdir / "in", "d.csv", "Norway")
+    append()
+    assert markets(spark, target) == ["France", "Norway", "Spain"]
+
+
+def test_an_append_that_runs_again_adds_nothing(spark, workdir, monkeypatch):
+    target, written = str(workdir / "sales"), str(workdir / "_appended" / "0")
+    for market in ("France", "Spain", "Norway"):
+        export(workdir / "in", f"{market}.csv", market)
+    run_sales_etl(spark, str(workdir / "in"), str(workdir / "other"))
+    lines = read_sales_table(spark, str(workdir / "other"))
+    move, calls = lake.move_children, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made up for the test")
+        move(*args)
+
+    monkeypatch.setattr(lake, "move_children", stop_at_second)
+    with pytest.raises(OSError):
+        append_sales_once(lines, target, written)
+    assert len(markets(spark, target)) == 1
+    for _ in range(2):
+        append_sales_once(lines, target, written)
+        assert markets(spark, target) == ["France", "Norway", "Spain"]
+
+
+def test_number_spellings(spark, workdir):
+    export(workdir / "good", "a.csv", "France", quantity="6.0", price="1e1")
+    assert [(row.quantity, row.unitprice) for row in read_sales_csv(spark, str(workdir / "good")).collect()] == [(6, 10.0)]
+    for name, odd in {"suffix": {"price": "2.5d"}, "fraction": {"quantity": "6.5"}}.items():
+        export(workdir / name, "a.csv", "France", **odd)
+        with pytest.raises(Exception, match="is not a number"):
+            read_sales_csv(spark, str(workdir / name)).collect()
+
+
+def test_object_keys_are_as_stored(spark, workdir):
+    export(workdir / "in", "new year + 5%.csv", "France")
+    lines = read_sales_csv(spark, str(workdir / "in"), key_root=str(workdir / "in"))
+    assert [row.source_file for row in lines.collect()] == ["new year + 5%.csv"]

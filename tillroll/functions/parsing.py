@@ -29,9 +29,17 @@ def text_field(name: str) -> Column:
 
 
 def strict_number(name: str, data_type: str) -> Column:
-    """A trimmed numeric field cast to ``data_type``; non-numbers raise."""
+    """A trimmed numeric field cast to ``data_type``; non-numbers raise.
+
+    Whole numbers may be written with a decimal point and zeros, as ``6.0``. Spellings
+    that only a programming language takes for a number, as ``2.5d``, are none.
+    """
     trimmed = F.trim(F.col(name))
-    parsed = trimmed.try_cast(data_type)
+    if data_type == "bigint":
+        whole = F.when(trimmed.rlike(r"^[+-]?\d+\.0*$"), F.substring_index(trimmed, ".", 1))
+        parsed = F.coalesce(trimmed.try_cast(data_type), whole.try_cast(data_type))
+    else:
+        parsed = F.when(trimmed.rlike("^[-+.0-9eE]+$"), trimmed.try_cast(data_type))
     return (
         F.when(is_null_token(trimmed), F.lit(None).cast(data_type))
         .when(

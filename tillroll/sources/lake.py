@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import PARTITION_COLUMN, PREVIEW_COUNTRY, SALES_COLUMNS, SALES_SCHEMA
-from tillroll.sources.storage import move_children, path_exists, qualified, remove_own_folder, staging_beside
+from tillroll.sources.storage import list_names, move_children, move_folder, path_exists, qualified, remove_own_folder, staging_beside
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +37,14 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: str | None) -> Non
     writer.parquet(path)
 
 
+def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+    adaptive = (df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") or "").lower() == "true"
+    # Without adaptive execution a rebalance on the partition column is a
+    # plain hash on it, which gives a dominant value one task; rebalance
+    # evenly instead and accept more files per partition.
+    return df.hint("rebalance", partition_by) if (partition_by and adaptive) else df.hint("rebalance")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = False) -> None:
     """Replace the Parquet table at ``path`` with ``df``, publishing only after a full write.
 
@@ -48,11 +56,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, reb
     spark = df.sparkSession
     staging = staging_beside(path)
     if rebalance:
-        adaptive = (spark.conf.get("spark.sql.adaptive.enabled", "true") or "").lower() == "true"
-        # Without adaptive execution a rebalance on the partition column is a
-        # plain hash on it, which gives a dominant value one task; rebalance
-        # evenly instead and accept more files per partition.
-        df = df.hint("rebalance", partition_by) if (partition_by and adaptive) else df.hint("rebalance")
+        df = _rebalanced(df, partition_by)
     try:
         _write(df, staging, "errorifexists", partition_by)
     except Exception:
@@ -77,6 +81,29 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, reb
         remove_own_folder(spark, old)
 
 
+def _sales_rows(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(c).cast(f.dataType) for c, f in zip(SALES_COLUMNS, SALES_SCHEMA.fields)])
+
+
+def append_sales_once(df: DataFrame, path: str, written: str) -> None:
+    """Add the rows of ``df`` to the sales table at ``path``, once for each folder ``written``.
+
+    The rows are first written in full to a fresh folder, which then becomes
+    ``written``; from there the files move into the table's country folders. A load
+    that was stopped on the way and runs again finds ``written`` and moves what is
+    left in it, so no row is missing or there twice.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, written):
+        staging = staging_beside(path)
+        _write(_rebalanced(_sales_rows(df), PARTITION_COLUMN), staging, "errorifexists", PARTITION_COLUMN)
+        move_folder(spark, staging, written)
+    for name in list_names(spark, written):
+        if name.startswith(f"{PARTITION_COLUMN}="):
+            move_children(spark, f"{written}/{name}", f"{path}/{name}")
+    spark.catalog.refreshByPath(path)
+
+
 def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
     """Replace the sales table at ``path`` with ``df``: one folder per country value.
 
@@ -86,8 +113,7 @@ def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
     country into few files while splitting a dominant market over several
     tasks, instead of hashing every market into exactly one task.
     """
-    out = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(SALES_COLUMNS, SALES_SCHEMA.fields)])
-    replace_table(out, path, PARTITION_COLUMN, rebalance)
+    replace_table(_sales_rows(df), path, PARTITION_COLUMN, rebalance)
 
 
 def register_sales_table(spark: SparkSession, path: str, name: str = "sales") -> DataFrame:

@@ -77,7 +77,11 @@ def header_names(
 
 
 def object_key(file_path: Column, key_root: str) -> Column:
-    """The object key of a file: its path below ``key_root``."""
+    """The object key of a file: its path below ``key_root``.
+
+    Spark gives file paths with special characters encoded; a plus sign stands for itself.
+    """
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     root = key_root.rstrip("/")
     if "://" in root:
         root = "/" + root.split("://", 1)[1].split("/", 1)[1]

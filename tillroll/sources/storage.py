@@ -73,6 +73,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give folder ``source`` the new path ``target``, on the same filesystem."""
+    fs, source_path = _filesystem(spark, source)
+    _, target_path = _filesystem(spark, target)
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(source_path, target_path):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def move_children(spark: SparkSession, source: str, target: str) -> None:
     """Move everything in folder ``source`` into ``target``, on the same filesystem."""
     fs, source_path = _filesystem(spark, source)
