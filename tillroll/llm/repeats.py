@@ -32,7 +32,7 @@ from tillroll.sources.tables import read_table
 
 WINDOW = 13
 FINDINGS = "part int, ids binary, found binary"
-PACKED = "shard int, keys binary, texts binary, marks binary, ids binary"
+PACKED = "shard int, keys binary, marks binary, ids binary, counts binary"
 
 
 def _shards(docs: DataFrame) -> int:
@@ -41,18 +41,25 @@ def _shards(docs: DataFrame) -> int:
 
 
 def _pack(shards: int, keys: np.ndarray, text: np.ndarray, marks: np.ndarray, ids: np.ndarray, short: bool) -> pa.RecordBatch:
-    """One row per shard with its entries: hash, text number and mark, and the ids of all texts."""
+    """One row per shard with its entries: hash and mark, and how many belong to each document found there.
+
+    Only the ids of documents with an entry in the shard go there, so that a document
+    sends no more ids than it has words, however many shards there are.
+    """
     shard = (keys % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    edges = np.searchsorted(shard[order], np.arange(shards + 1))
+    shard, text = shard[order], text[order]
     keys = (keys >> np.uint64(32)).astype(np.uint32) if short else keys
-    packed = [x[order] for x in (keys, text.astype(np.uint32 if len(ids) > 65535 else np.uint16), marks)]
+    runs = np.flatnonzero(np.diff(shard * (len(ids) + 1) + text, prepend=-1))
+    counts = np.diff(np.append(runs, len(order)))
+    counts = counts.astype(np.uint16 if counts.max(initial=0) < 1 << 16 else np.uint32)
+    edges = np.searchsorted(shard, np.arange(shards + 1))
+    run_edges = np.searchsorted(runs, edges)
     used = np.flatnonzero(np.diff(edges))
-    cut = lambda x: pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in used], pa.binary())
-    whole = ids.tobytes()
+    cut = lambda x, at: pa.array([x[at[i] : at[i + 1]].tobytes() for i in used], pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *map(cut, packed), pa.array([whole] * len(used), pa.binary())],
-        ["shard", "keys", "texts", "marks", "ids"],
+        [pa.array(used, pa.int32()), cut(keys[order], edges), cut(marks[order], edges), cut(ids[text[runs]], run_edges), cut(counts, run_edges)],
+        ["shard", "keys", "marks", "ids", "counts"],
     )
 
 
@@ -61,9 +68,9 @@ def _unpack(table: pa.Table, key: type, mark: type) -> tuple[np.ndarray, np.ndar
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), key)
     marks = np.frombuffer(b"".join(table["marks"].to_pylist()), mark)
     documents = []
-    for text, ids in zip(table["texts"].to_pylist(), table["ids"].to_pylist()):
+    for ids, counts in zip(table["ids"].to_pylist(), table["counts"].to_pylist()):
         ids = np.frombuffer(ids, np.int64)
-        documents.append(ids[np.frombuffer(text, np.uint32 if len(ids) > 65535 else np.uint16)])
+        documents.append(np.repeat(ids, np.frombuffer(counts, np.uint16 if len(counts) == 2 * len(ids) else np.uint32)))
     return keys, np.concatenate(documents), marks
 
 
