@@ -234,7 +234,7 @@ def encode_text(text: Column, model: str, end: bool = True) -> Column:
     @F.arrow_udf("ids array<int>, offsets array<int>")
     def encode(column: pa.Array) -> pa.Array:
         parts = []
-        for rows in slices(column, 8 << 20):
+        for rows in slices(column, 2 << 20):
             data, at = text_bytes(column[rows])
             data = data.tobytes()
             found = _model(model).encode([data[a:b] for a, b in zip(at, at[1:])], end)
