@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -107,11 +108,8 @@ def test_repeats_match_brute_force(spark):
             assert row.text == texts[row.doc_id]
 
 
-def test_near_duplicates_match_brute_force(spark):
-    base = prose(70, 200).split()
-    copies = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in (20, 90, 150)]
-    chain = [" ".join(base[: 200 - 18 * k] + prose(80 + k, 18 * k).split()) for k in (1, 2)]
-    texts = odd_texts() + [" ".join(base), *copies, *chain, "\n".join(base)]
+def expected_classes(texts):
+    """Smallest number of the texts each is linked to, by comparing all pairs."""
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(t)) else set() for t in texts]
     group = list(range(len(texts)))
     for a in range(len(texts)):
@@ -120,12 +118,40 @@ def test_near_duplicates_match_brute_force(spark):
             if common and common >= 0.8 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_duplicates_match_brute_force(spark):
+    base = prose(70, 200).split()
+    copies = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in (20, 90, 150)]
+    chain = [" ".join(base[: 200 - 18 * k] + prose(80 + k, 18 * k).split()) for k in (1, 2)]
+    texts = odd_texts() + [" ".join(base), *copies, *chain, "\n".join(base)]
+    group = expected_classes(texts)
     docs = documents(spark, texts)
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == dict(enumerate(group))
     kept = near_duplicates.drop_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_versions_of_one_text_link_only_where_alike(spark):
+    """Versions too far from the common original still find versions near themselves."""
+    rng = random.Random(5)
+
+    def edited(text, edits):
+        for _ in range(edits):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice([["new" + str(rng.random())], [], ["more" + str(rng.random()), text[at]]]) + text[at + rng.choice([1, 8]) :]
+        return text
+
+    base = prose(90, 150).split()
+    versions = [edited(base, rng.randint(0, 9)) for _ in range(120)]
+    versions += [edited(v, rng.randint(1, 3)) for v in versions[::3]]
+    texts = [" ".join(v) for v in versions]
+    group = expected_classes(texts)
+    assert sum(n > 1 for n in Counter(group).values()) > 5
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()} == dict(enumerate(group))
+
+
 def test_word_model_counts_and_beats_them(spark):
     docs = documents(spark, odd_texts() + [prose(i, 150) for i in range(100, 160)])
     learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2

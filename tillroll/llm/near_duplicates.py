@@ -9,10 +9,12 @@ signatures agree in a place with the probability Jaccard similarity of the docum
 Documents with the same words are one text from the start. Signatures are cut into
 bands, and texts that share a band are candidates. They are not compared pair by
 pair: in each bucket all texts are first compared with the most typical one, the text
-that shares most bands with others. Buckets that still hold texts of different
-classes go on with more texts to compare with, many times as many each round, until all
-are compared. Links are verified on the exact sets: at least ``similarity`` of the runs
-in either text must be common. Classes are the connected components of these links.
+that shares most bands with others. Where a bucket still holds texts of different
+classes, each is reduced to its difference from the typical text. Two texts can only be
+alike if these differences have much in common, so only texts whose differences meet in
+their first runs are compared (a prefix filter, which loses no link). Links are verified
+on the exact sets: at least ``similarity`` of the runs in either text must be common.
+Classes are the connected components of these links.
 
 Defined results for odd input: a text of one to four words is one run; a text without
 words, or null, is alike to none. Rows that repeat an id share a class. Rows without
@@ -39,7 +41,6 @@ BANDS = 30
 BAND_ROWS = 5
 PLACES = BANDS * BAND_ROWS
 PLAUSIBLE = SIMILARITY - 0.2
-LEADER_GROWTH = 16
 _SALT = 0xD1B54A32D192ED03
 
 
@@ -131,8 +132,8 @@ def agreement(a: Column, b: Column) -> Column:
     return agree(a, b)
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """Sorted distinct shingles of every document."""
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Sorted distinct shingles of the documents whose doc_id is in ``ids``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,24 +144,68 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
                 sets = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], sets], ["doc_id", "shingles"])
 
-    return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
+    wanted = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return written(wanted.mapInArrow(collect, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def verified_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) whose exact shingle sets are at least ``similarity`` alike."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b"))).distinct()
-    sets = written(_shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     alike = common >= similarity * (F.size("of_a") + F.size("of_b") - common)
     return pairs.join(left, "a").join(right, "b").filter(alike).select("a", "b")
 
 
+def pairs_by_difference(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes under one hub that may be alike, judged by how each differs from the hub.
+
+    ``members`` has hub, doc_id, class and far: whether the text is of another class than
+    its hub. Texts x and y are alike if their sets differ in at most
+    (1 - similarity) / (1 + similarity) of their summed sizes. What x and y have in
+    common in their differences from the hub must then reach a minimum, and so must
+    what is left of either difference from the first common shingle on. Shingles that
+    the hub lacks come first, as few texts share them.
+    """
+    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("of_hub"))
+    differing = members.join(hubs, "hub").join(sets, "doc_id").select(
+        "hub", "doc_id", "class", "far", F.size("shingles").alias("size"),
+        F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles")).alias("difference"),
+    )
+    slack, size, of = (1 - similarity) / (1 + similarity), F.col("size"), F.size("difference")
+    reach = F.floor(size * (1 - similarity) / similarity + 1e-6).cast("int") + 1
+    parts = written(
+        differing.select(
+            "hub", "doc_id", "class", "far", of.alias("of"), (of - size * slack).alias("need"), F.posexplode(F.slice("difference", 1, reach))
+        )
+        .select("hub", "doc_id", "class", "far", "need", (F.col("of") - F.col("pos")).alias("left"), F.col("col").alias("shingle"))
+    )
+    a, b = parts.filter("far").alias("a"), parts.alias("b")
+    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class"))
+    enough = 2 * F.least("a.left", "b.left") >= F.col("a.need") + F.col("b.need") - 1e-6
+    low, high = F.least("a.doc_id", "b.doc_id"), F.greatest("a.doc_id", "b.doc_id")
+    return a.join(b, same & enough).select(low.alias("a"), high.alias("b")).distinct()
+
+
 def _buckets(texts: DataFrame) -> DataFrame:
-    """Texts that share a band with another: band, doc_id, class, bucket size."""
+    """Texts that share a band with another: band, doc_id and the bucket's hub, its most typical text."""
     members = texts.select("doc_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return members.join(shared, "band")
+    members = written(members.join(shared, "band"))
+    typical = members.groupBy("doc_id").agg(F.sum("size").alias("shared"))
+    hubs = members.join(typical, "doc_id").groupBy("band").agg((-F.max(F.struct("shared", -F.col("doc_id")))["col2"]).alias("hub"))
+    return written(members.join(hubs, "band").select("band", "doc_id", "hub"))
+
+
+def _undecided(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes beside the hub: hub, doc_id, class, far."""
+    classed = buckets.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id"))
+    is_hub = F.col("doc_id") == F.col("hub")
+    others = F.when(~is_hub, F.col("class"))
+    mixed = classed.groupBy("band").agg(
+        F.min(others).alias("low"), F.max(others).alias("high"), F.max(F.when(is_hub, F.col("class"))).alias("hub_class")
+    )
+    members = classed.filter(~is_hub).join(mixed.filter("low != high").select("band", "hub_class"), "band")
+    return written(members.select("hub", "doc_id", "class", (F.col("class") != F.col("hub_class")).alias("far")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -172,40 +217,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
             F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")
         )
     )
-    buckets = written(_buckets(texts))
-    typical = buckets.groupBy("doc_id").agg(F.sum("size").alias("shared"))
-    hubs = buckets.join(typical, "doc_id").groupBy("band").agg(F.max(F.struct("shared", -F.col("doc_id"))).alias("hub"))
-    pairs = buckets.join(hubs, "band").select(F.col("doc_id").alias("a"), (-F.col("hub.col2")).alias("b"))
+    buckets = _buckets(texts)
     short = texts.select("doc_id", "signature")
-    links, leaders = None, 1
-    while True:
-        likely = written(
-            pairs.filter("a != b").distinct()
-            .join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("of_a")), "a")
-            .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("of_b")), "b")
-            .filter(agreement(F.col("of_a"), F.col("of_b")) >= PLAUSIBLE)
-            .select("a", "b")
-        )
-        found = likely if likely.isEmpty() else written(verified_links(likely, docs, similarity))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = connected_components(links)
-        joined = buckets.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "class", F.coalesce("component", "doc_id")
-        )
-        still = joined.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.first("size").alias("of"))
-        still = still.filter((F.col("low") != F.col("high")) & (F.col("of") > 2 * leaders))
-        open_buckets = written(joined.join(still.select("band"), "band").select("band", "doc_id", "class", "size"))
-        if open_buckets.isEmpty():
-            break
-        leaders *= LEADER_GROWTH
-        draw = F.xxhash64("doc_id", F.lit(leaders)).bitwiseAND(2**31 - 1) / 2**31
-        leading = open_buckets.filter((draw * F.col("size") < leaders) | (F.col("size") <= 2 * leaders)).select(
-            "band", F.col("doc_id").alias("b"), F.col("class").alias("class_b")
-        )
-        pairs = open_buckets.join(leading, "band").filter("class != class_b").select(
-            F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")
-        )
+    likely = written(
+        buckets.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+        .join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("of_a")), "a")
+        .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("of_b")), "b")
+        .filter(agreement(F.col("of_a"), F.col("of_b")) >= PLAUSIBLE)
+        .select("a", "b")
+    )
+    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = written(verified_links(likely, shingle_sets(docs, compared), similarity))
+    members = _undecided(buckets, connected_components(links))
+    sets = shingle_sets(docs, members.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")))
+    pairs = written(pairs_by_difference(members, sets, similarity))
+    classes = connected_components(links.union(verified_links(pairs, sets, similarity)))
     first = texts.select("key1", "key2", F.col("doc_id").alias("node")).join(classes, "node", "left")
     first = first.select("key1", "key2", F.coalesce("component", "node").alias("class_id"))
     classed = sketches.join(first, ["key1", "key2"]).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
