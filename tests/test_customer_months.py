@@ -60,3 +60,19 @@ def test_price_variants_keep_codes_with_two_prices(spark):
     ]
     found = {r.stockcode: tuple(r)[1:] for r in products.stockcode_price_variants(spark.createDataFrame(rows, SALES_SCHEMA)).collect()}
     assert found == {"A": (2, 1.5, 2.0, 3), None: (2, 1.0, 4.0, 2)}
+
+
+def test_repeat_customers_have_two_orders_in_one_market(spark):
+    sales = spark.createDataFrame(LINES + [_line("6", datetime(2024, 4, 1), None, 1.0)], SALES_SCHEMA)
+    rows = {r.country: tuple(r)[1:] for r in reports.repeat_customers_by_country(sales).collect()}
+    # Customer 7 has orders 1 and 3 in France; the lines without a customer are nobody's.
+    assert rows == {"France": (2, 1, 0.5), None: (1, 0, 0.0)}
+
+
+def test_cohorts_follow_the_first_month(spark):
+    rows = {tuple(r) for r in reports.customer_cohort_retention(spark.createDataFrame(LINES, SALES_SCHEMA)).collect()}
+    assert rows == {
+        (datetime(2024, 1, 1), 0, 2, 1.0),
+        (datetime(2024, 1, 1), 1, 1, 0.5),
+        (datetime(2024, 3, 1), 0, 1, 1.0),
+    }

@@ -184,8 +184,11 @@ def top_customers_per_country(sales: DataFrame, n: int = 10) -> DataFrame:
 
 
 def repeat_customers_by_country(sales: DataFrame) -> DataFrame:
-    """Customers per market, those with two or more orders there, and their share."""
-    per_customer = sales.groupBy("country", "customerid").agg(orders().alias("_orders"))
+    """Customers per market, those with two or more orders there, and their share.
+
+    Lines without a customer count for nobody.
+    """
+    per_customer = sales.filter("customerid IS NOT NULL").groupBy("country", "customerid").agg(orders().alias("_orders"))
     counts = per_customer.groupBy("country").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
@@ -200,9 +203,9 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     later month in which they bought, they count at ``months_since`` months
     after it (0 is the first month itself). The cohort month is a window
     minimum over each customer's distinct active months, at most one row per
-    calendar month, so no customer is ever large.
+    calendar month, so no customer is ever large. Lines without a customer are left out.
     """
-    active = sales.select("customerid", month_start().alias("month")).distinct()
+    active = sales.filter("customerid IS NOT NULL").select("customerid", month_start().alias("month")).distinct()
     cohort = F.min("month").over(Window.partitionBy("customerid"))
     with_cohort = active.withColumn("cohort_month", cohort)
     offsets = with_cohort.withColumn(
@@ -384,7 +387,8 @@ FROM r WHERE rank <= 10
 
 # DuckDB SQL: repeat buyers per market.
 REPEAT_CUSTOMERS_BY_COUNTRY_SQL = """
-WITH c AS (SELECT country, customerid, count(DISTINCT invoiceno) AS n FROM lake_invoice_lines GROUP BY 1, 2)
+WITH c AS (SELECT country, customerid, count(DISTINCT invoiceno) AS n FROM lake_invoice_lines
+           WHERE customerid IS NOT NULL GROUP BY 1, 2)
 SELECT country, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
        (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_rate
 FROM c GROUP BY country
@@ -393,7 +397,7 @@ FROM c GROUP BY country
 # DuckDB SQL: monthly cohort retention.
 CUSTOMER_COHORT_RETENTION_SQL = """
 WITH a AS (SELECT DISTINCT customerid, CAST(date_trunc('month', invoicedate) AS TIMESTAMP) AS month
-           FROM lake_invoice_lines),
+           FROM lake_invoice_lines WHERE customerid IS NOT NULL),
 c AS (SELECT customerid, month, min(month) OVER (PARTITION BY customerid) AS cohort_month FROM a),
 r AS (SELECT cohort_month,
              CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
