@@ -168,6 +168,18 @@ def test_word_model_counts_and_beats_them(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_word_model_learns_which_word_follows_which(spark):
+    """Words with the same ending have different followers."""
+    follower = {f"{a}ta": b for a, b in zip("bcdfghkl", ["moke", "riso", "luka", "vino", "pela", "sande", "kero", "novi"])}
+    rng = random.Random(3)
+    firsts = [rng.choices(list(follower), k=40) for _ in range(60)]
+    texts = [" ".join(f"{a} {follower[a]}" for a in first) for first in firsts]
+    others = dict(zip(follower, [*list(follower.values())[1:], "moke"]))
+    texts += [" ".join(f"{a} {follower[a]}" for a in follower), " ".join(f"{a} {others[a]}" for a in follower)]
+    rows = {r.doc_id: r.score for r in word_model.score_texts(documents(spark, texts), F.col("doc_id") < 60).collect()}
+    assert rows[60] > rows[61] + 8
+
+
 def test_empty_tables(nothing):
     assert quality.keep_good_documents(nothing).count() == 0
     assert mixing.mix_sources(nothing).count() == mixing.mixed_documents(nothing).count() == 0

@@ -1,19 +1,24 @@
 """Text probabilities from a hierarchical Pitman-Yor model of words.
 
-Every context has a restaurant whose customers are the words seen in it; all context
-restaurants share one parent. A context is how the word before ends, so contexts tell
-languages and word classes apart and their number is fixed. Customers sit at tables by
-the Chinese restaurant process, and each table is a customer of the parent. Tables are
-sampled by Gibbs sweeps; the probability of a word is its average over the last ones.
-The parent knows all training words and one unknown word, which takes the mass of new
-tables, so probabilities over known words and the unknown one sum to one.
-
-Training counts are too many for one machine. Tasks send packed word counts to shards
-by hash of the word, so a shard sees all of a word's tables. A first exchange samples
-tables and returns the totals of each restaurant and the words that make up at least
-1 / ``FREQUENT`` of all tokens, of which there can be only that many. A second scores:
-frequent words where they stand, all others in their shard, which samples the tables
-of its words anew given the totals.
+Every word is a restaurant whose customers are the words seen after it. Its parent is
+shared by all words that end in the same two bytes (hashed to 255 classes), which tells
+languages and word forms apart where a word is rare; all classes share one root.
+Customers sit at tables by the Chinese restaurant process, and each table is a customer
+of the parent. Tables are sampled by Gibbs sweeps; the probability of a word is its
+average over the last ones. The root knows all training words and one unknown word,
+which takes the mass of new tables.
+
+Neither pairs of words nor restaurants fit one machine. Tasks send packed pair counts to
+shards by hash of the second word, so a shard sees all tables of its words. There, tables
+are sampled with the size of each restaurant estimated from the shard's own share of it.
+The resulting customers and tables of every restaurant are summed in a shuffled table,
+which returns them to the shards that hold the restaurant. A last exchange scores: shards
+sample the tables of their words anew, now given those sums.
+
+Words that make up at least 1 / ``FREQUENT`` of all tokens, of which there can be only
+that many, would fill a shard. Their pairs are spread over all shards instead, and their
+probabilities by class are computed once. The most frequent pairs are scored where they
+stand.
 
 Defined results for odd input: a null text is an empty one, whose only token is the
 end. Without training texts every token is unknown. Repeated rows count as often as
@@ -27,125 +32,207 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import word_count
+from tillroll.llm.scratch import written
 from tillroll.llm.words import find_words, mix, running_hash, slices, text_bytes
 from tillroll.sources.tables import read_table
 
-CONTEXTS = 256
+CLASSES = 256
 DISCOUNT = 0.75
 STRENGTH = 1.0
 FREQUENT = 2000
+FREQUENT_PAIRS = 20_000
 BURN_IN = 3
 SAMPLES = 4
 EXACT_CUSTOMERS = 24
+SLICE = 4 << 20
 END = np.uint64(0x5D2A9C41E7B3F086)
-ENTRIES = "shard int, high binary, low binary, contexts binary, texts binary, counts binary, learn binary, slice long, done binary"
+PACKED = {"high": np.uint32, "low": np.uint16, "before_high": np.uint32, "before_low": np.uint16, "ending": np.uint8, "texts": np.uint32, "counts": np.uint32}
+ENTRIES = f"shard int, {', '.join(f'{name} binary' for name in PACKED)}, learn binary, slice long, done binary"
+SEATED = "home int, shard int, contexts binary, customers binary, tables binary, found array<struct<word: long, context: long, customers: long, tables: long, seen: long>>"
 MEASURES = 4  # tokens, known tokens, sum of log10(count + 1), log10 probability
 
 
-class Totals(NamedTuple):
-    """Customers and tables of each context restaurant, and the number of different words."""
+class Classes(NamedTuple):
+    """Customers and tables of each class restaurant, and the number of different words."""
 
     customers: np.ndarray
     tables: np.ndarray
-    words: int
+    words: float
 
 
 class FrequentWords(NamedTuple):
-    """Sorted word keys, and for each their log10(count + 1) and log10 probability by context."""
+    """Sorted word keys, and for each log10(count + 1) and its probability by class."""
+
+    keys: np.ndarray
+    counted: np.ndarray
+    chances: np.ndarray
+
+
+class FrequentPairs(NamedTuple):
+    """Sorted pair keys, and for each its word's log10(count + 1) and its own log10 probability."""
 
     keys: np.ndarray
     counted: np.ndarray
     scores: np.ndarray
 
 
-def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For all texts, words and ends: the word's 48-bit key with its context in the low byte, and the text."""
+def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all texts, words and ends: the 48-bit key, the context and the text.
+
+    A context is the key of the token before, with its class in the low byte.
+    """
     texts = text_bytes(column)
     words = find_words(texts)
     hashed = running_hash(texts, fold_case=True)
     number = words.text_of_word()
-    keys = np.full(len(number) + len(column), END)
-    place = np.arange(len(number)) + number
+    keys = np.full(len(number) + len(column) + 1, END)
+    place = np.arange(len(number)) + number + 1
     keys[place] = hashed.of(words.starts, words.ends)
-    context = np.zeros(len(keys) + 1, np.uint64)
-    context[place + 1] = hashed.of(np.maximum(words.starts, words.ends - 2), words.ends) % np.uint64(CONTEXTS - 1) + np.uint64(1)
-    ends = words.first[1:] + np.arange(len(column))
-    context[ends + 1] = 0
+    keys >>= np.uint64(16)
+    contexts = keys << np.uint64(8)
+    contexts[place] |= hashed.of(np.maximum(words.starts, words.ends - 2), words.ends) % np.uint64(CLASSES - 1) + np.uint64(1)
     text = np.repeat(np.arange(len(column)), np.diff(words.first) + 1)
-    return keys >> np.uint64(16) << np.uint64(8) | context[:-1], text
+    return keys[1:], contexts[:-1], text
+
+
+def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mix(words + mix(contexts))
 
 
-def seat_customers(pairs: np.ndarray, counts: np.ndarray, share: np.ndarray | None, seed: int) -> Iterator[np.ndarray]:
-    """Gibbs sweeps over the tables of each (word, context) pair with ``counts`` customers.
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
-    A customer opens a table with odds given by the tables the word has elsewhere and
-    by the context's ``share`` of all tables, taken from the current state if None.
-    After the first customers of a pair the chance is small and nearly constant, so the
-    many later ones of frequent words are seated by one draw.
+
+def _distinct(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by ``keys``, and where in it a new combination begins."""
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = False
+    for key in keys:
+        key = key[order]
+        new[1:] |= key[1:] != key[:-1]
+    return order, np.flatnonzero(new)
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts) if len(starts) else values[:0]
+
+
+def open_tables(customers: np.ndarray, odds: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables that the ``customers`` of each word open; ``odds`` weigh a new table against one customer.
+
+    After the first customers the chance is small and nearly constant, so the many later
+    ones of frequent words are seated by one draw.
+    """
+    tables = np.minimum(customers, 1).astype(float)
+    seated = np.flatnonzero(customers > 1)
+    for j in range(1, EXACT_CUSTOMERS):
+        chance = odds[seated] / (odds[seated] + j - DISCOUNT * tables[seated])
+        tables[seated] += rng.random(len(seated)) < chance
+        seated = seated[customers[seated] > j + 1]
+    more = rng.poisson(odds[seated] * np.log(customers[seated] / EXACT_CUSTOMERS))
+    tables[seated] = np.minimum(tables[seated] + more, customers[seated])
+    return tables
+
+
+def seat_classes(
+    customers: np.ndarray, tables: np.ndarray, word: np.ndarray, ending: np.ndarray, classes: Classes, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """One sweep over the tables of each (word, class); also returns the word's probability in the class."""
+    everything = STRENGTH + classes.tables.sum()
+    new = STRENGTH + DISCOUNT * classes.tables[ending]
+    elsewhere = np.bincount(word, tables)[word] - tables
+    tables = open_tables(customers, new * (elsewhere + DISCOUNT) / everything, rng)
+    of_word = np.bincount(word, tables)[word]
+    root = np.where(of_word > 0, of_word - DISCOUNT, STRENGTH + DISCOUNT * classes.words) / everything
+    return tables, (customers - DISCOUNT * tables + new * root) / (STRENGTH + classes.customers[ending])
+
+
+class Seating(NamedTuple):
+    """Tables of each pair and its word's probability in the class; the (word, class) groups' first pairs and tables."""
+
+    tables: np.ndarray
+    chance: np.ndarray
+    first: np.ndarray
+    class_tables: np.ndarray
+
+
+def seat_pairs(
+    words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, often: np.ndarray, shards: int, seed: int,
+    classes: Classes | None = None, sizes: np.ndarray | None = None, chances: np.ndarray | None = None,
+) -> Iterator[Seating]:
+    """Gibbs sweeps over the tables of a shard's distinct pairs.
+
+    ``sizes`` are the tables in each pair's context, and ``chances`` the probability in
+    the class of words that are ``often``. Where these and ``classes`` are not known yet,
+    they are estimated: a shard holds all pairs of its other words, and of everything
+    else one part in ``shards``.
     """
     rng = np.random.default_rng(seed)
-    _, word = np.unique(pairs >> np.uint64(8), return_inverse=True)
-    context = (pairs & np.uint64(255)).astype(np.int64)
-    tables = np.ones(len(pairs))
+    _, first, group = np.unique(words << np.uint64(8) | contexts & np.uint64(255), return_index=True, return_inverse=True)
+    _, word = np.unique(words[first], return_inverse=True)
+    ending = (contexts[first] & np.uint64(255)).astype(np.int64)
+    _, context = np.unique(contexts, return_inverse=True)
+    part = np.where(often[first], 1 / shards, 1.0) if chances is None else np.ones(len(first))
+    tables = np.minimum(counts, 1).astype(float)
+    above = None
     while True:
-        elsewhere = np.bincount(word, tables)[word] - tables
-        part = np.bincount(context, tables, CONTEXTS) / max(tables.sum(), 1) if share is None else share
-        odds = DISCOUNT * part[context] * (elsewhere + DISCOUNT)
-        tables = np.ones(len(pairs))
-        seated = np.flatnonzero(counts > 1)
-        for j in range(1, EXACT_CUSTOMERS):
-            chance = odds[seated] / (odds[seated] + j - DISCOUNT * tables[seated])
-            tables[seated] += rng.random(len(seated)) < chance
-            seated = seated[counts[seated] > j + 1]
-        more = rng.poisson(odds[seated] * np.log(counts[seated] / EXACT_CUSTOMERS))
-        tables[seated] = np.minimum(tables[seated] + more, counts[seated])
-        yield tables
-
-
-def log_probabilities(pairs: np.ndarray, counts: np.ndarray, totals: Totals, seed: int) -> np.ndarray:
-    """log10 of each pair's probability, averaged over sampled seatings; count 0 means not seen in training."""
-    _, word = np.unique(pairs >> np.uint64(8), return_inverse=True)
-    context = (pairs & np.uint64(255)).astype(np.int64)
-    everything = totals.tables.sum()
-    share = totals.tables / max(everything, 1)
-    seen = np.flatnonzero(counts > 0)
-    known = np.bincount(word, counts)[word] > 0
-    unknown = (STRENGTH + DISCOUNT * totals.words) / (STRENGTH + everything)
-    total = np.zeros(len(pairs))
-    sweeps = seat_customers(pairs[seen], counts[seen], share, seed)
-    for sweep, sampled in zip(range(BURN_IN + SAMPLES), sweeps):
+        if above is not None:
+            size = tables + shards * (np.bincount(context, tables)[context] - tables) if sizes is None else sizes
+            tables = open_tables(counts, (STRENGTH + DISCOUNT * size) * chance[group], rng)
+        customers = np.bincount(group, tables, len(first)) / part
+        started, above = above is not None, np.minimum(customers, 1) if above is None else above
+        known = classes or Classes(*[shards * np.bincount(ending, x * part, CLASSES) for x in (customers, above)], 0)
+        above, chance = seat_classes(customers, above, word, ending, known, rng)
+        if chances is not None:
+            chance = np.where(often[first], chances[first], chance)
+        if started:
+            yield Seating(tables, chance[group], first, above * part)
+
+
+def pair_chances(
+    words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, often: np.ndarray, chances: np.ndarray,
+    customers: np.ndarray, sizes: np.ndarray, classes: Classes, seed: int,
+) -> np.ndarray:
+    """Each pair's probability, averaged over sampled seatings; count 0 means not seen in training."""
+    total = np.zeros(len(words))
+    sweeps = seat_pairs(words, contexts, counts, often, 1, seed, classes, sizes, chances)
+    for sweep, seating in zip(range(BURN_IN + SAMPLES), sweeps):
         if sweep >= BURN_IN:
-            tables = np.zeros(len(pairs))
-            tables[seen] = sampled
-            parent = np.where(known, (np.bincount(word, tables)[word] - DISCOUNT) / (STRENGTH + everything), unknown)
-            new = STRENGTH + DISCOUNT * totals.tables[context]
-            total += (counts - DISCOUNT * tables + new * parent) / (STRENGTH + totals.customers[context])
-    return np.log10(total / SAMPLES)
+            total += counts - DISCOUNT * seating.tables + (STRENGTH + DISCOUNT * sizes) * seating.chance
+    return total / SAMPLES / (STRENGTH + customers)
 
 
-def _rows(shards: int, pairs: np.ndarray, text: np.ndarray, counts: np.ndarray, learn: np.ndarray, number: int, done: np.ndarray) -> pa.RecordBatch:
+def _shard_of(words: np.ndarray, contexts: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
+    """By word; pairs of frequent words are spread by both."""
+    keys = np.where(find(frequent, words)[1], pair_keys(words, contexts), mix(words))
+    return (keys % np.uint64(shards)).astype(np.int64)
+
+
+def _rows(shard: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, counts: np.ndarray, learn: np.ndarray, number: int, done: np.ndarray) -> pa.RecordBatch:
     """One row per shard with its entries; the first also carries what is already summed."""
-    shard = (mix(pairs >> np.uint64(8)) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    edges = np.searchsorted(shard[order], np.arange(shards + 1))
-    used = np.flatnonzero(np.diff(edges))
+    used, edges = np.unique(shard[order], return_index=True)
     used = used if len(used) else np.zeros(1, np.int64)
-    pairs = pairs[order]
-    columns = [
-        (pairs >> np.uint64(24)).astype(np.uint32), (pairs >> np.uint64(8)).astype(np.uint16), pairs.astype(np.uint8),
-        text[order].astype(np.uint32), counts[order].astype(np.uint32),
-    ]
-    packed = [pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in used], pa.binary()) for x in columns]
+    edges = np.append(edges, len(order)) if len(edges) else np.zeros(2, np.int64)
+    words, contexts = words[order], contexts[order]
+    columns = [words >> np.uint64(16), words, contexts >> np.uint64(24), contexts >> np.uint64(8), contexts, texts[order], counts[order]]
+    columns = [x.astype(kind) for x, kind in zip(columns, PACKED.values())]
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in columns]
     sums = [done.tobytes()] + [b""] * (len(used) - 1)
     return pa.RecordBatch.from_arrays(
         [pa.array(used, pa.int32()), *packed, pa.array([learn.tobytes()] * len(used), pa.binary()),
          pa.array([number] * len(used), pa.int64()), pa.array(sums, pa.binary())],
-        ["shard", "high", "low", "contexts", "texts", "counts", "learn", "slice", "done"],
+        ["shard", *PACKED, "learn", "slice", "done"],
     )
 
 
@@ -153,97 +240,212 @@ def _joined(shard: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(shard[name].to_pylist()), kind)
 
 
-def _pairs(shard: pa.Table) -> np.ndarray:
-    high, low, context = (_joined(shard, n, k).astype(np.uint64) for n, k in (("high", np.uint32), ("low", np.uint16), ("contexts", np.uint8)))
-    return high << np.uint64(24) | low << np.uint64(8) | context
+def _pairs(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    high, low, before_high, before_low, ending = (_joined(shard, n, PACKED[n]).astype(np.uint64) for n in list(PACKED)[:5])
+    return high << np.uint64(16) | low, before_high << np.uint64(24) | before_low << np.uint64(8) | ending
 
 
-def _counted(pairs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs, the sum of their counts, and for each entry its pair."""
-    found, inverse = np.unique(pairs, return_inverse=True)
-    return found, np.bincount(inverse, counts, len(found)).astype(np.int64), inverse
+def find_frequent(texts: DataFrame) -> tuple[int, np.ndarray]:
+    """Number of tokens, and sorted keys of the words that make up a large part of them.
 
-
-def train_words(texts: DataFrame, tokens: int, shards: int) -> tuple[Totals, FrequentWords]:
-    """Restaurant totals and frequent words of all training texts, which hold ``tokens`` tokens."""
+    A word with such a part of all tokens has it in some slice too, so a slice sends only those.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch.column(0), 4 << 20):
-                pairs, counts, _ = _counted(tokens_of(batch.column(0)[rows])[0])
-                yield _rows(shards, pairs, np.zeros(len(pairs)), counts, np.zeros(0), 0, np.zeros(0))
+            for rows in slices(batch.column(0), SLICE):
+                words, counts = np.unique(tokens_of(batch.column(0)[rows])[0], return_counts=True)
+                often = counts * FREQUENT >= counts.sum()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(words[often].view(np.int64), -1)), pa.array(np.append(counts[often], counts.sum()))], ["word", "n"]
+                )
+
+    counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
+    try:
+        tokens = counted.filter("word = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        found = counted.filter((F.col("word") >= 0) & (F.col("n") * FREQUENT >= tokens)).select("word").toPandas()
+    finally:
+        counted.unpersist()
+    return tokens, np.sort(found["word"].to_numpy(np.int64)).view(np.uint64)
 
-    def seat(shard: pa.Table) -> pa.Table:
-        pairs, counts, _ = _counted(_pairs(shard), _joined(shard, "counts", np.uint32))
-        for _, tables in zip(range(BURN_IN + 1), seat_customers(pairs, counts, None, shard["shard"][0].as_py())):
-            pass
-        words, word = np.unique(pairs >> np.uint64(8), return_inverse=True)
-        often = np.flatnonzero(np.bincount(word, counts)[word] * FREQUENT >= tokens)
-        context = (pairs & np.uint64(255)).astype(np.int64)
-        size = np.zeros(CONTEXTS, np.int64)
-        size[0] = len(words)
-        return pa.table({
-            "pair": pa.concat_arrays([pa.array(np.arange(CONTEXTS)), pa.array(pairs[often].view(np.int64))]),
-            "total": np.arange(CONTEXTS + len(often)) < CONTEXTS,
-            "customers": np.concatenate([np.bincount(context, counts, CONTEXTS), counts[often]]).astype(np.int64),
-            "tables": np.concatenate([np.bincount(context, tables, CONTEXTS), tables[often]]).astype(np.int64),
-            "words": np.concatenate([size, np.zeros(len(often), np.int64)]),
-        })
 
-    seated = texts.mapInArrow(count, ENTRIES).groupBy("shard").applyInArrow(seat, "pair long, total boolean, customers long, tables long, words long")
-    found = seated.groupBy("total", "pair").agg(*[F.sum(x).alias(x) for x in ("customers", "tables", "words")]).toPandas()
-    context = found[found["total"]].set_index("pair").reindex(range(CONTEXTS), fill_value=0)
-    totals = Totals(context["customers"].to_numpy(float), context["tables"].to_numpy(float), int(context["words"].sum()))
-    often = found[~found["total"]]
-    keys = np.unique(often["pair"].to_numpy(np.int64).view(np.uint64) >> np.uint64(8))
-    every = (keys[:, None] << np.uint64(8) | np.arange(CONTEXTS, dtype=np.uint64)).ravel()
-    counts = np.zeros(len(every), np.int64)
-    counts[np.searchsorted(every, often["pair"].to_numpy(np.int64).view(np.uint64))] = often["customers"]
-    scores = log_probabilities(every, counts, totals, 0).reshape(len(keys), CONTEXTS)
-    return totals, FrequentWords(keys, np.log10(counts.reshape(len(keys), CONTEXTS).sum(axis=1) + 1), scores)
+def seat_words(docs: DataFrame, tokens: int, frequent: np.ndarray, shards: int) -> DataFrame:
+    """Per shard, the customers and tables that its pairs add to each context, and sums over classes and frequent words."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
+            for rows in slices(batch.column("text"), SLICE):
+                words, contexts, text = tokens_of(batch.column("text")[rows])
+                order, starts = _distinct(words, contexts)
+                counts = _sums(learn[rows][text[order]], starts)
+                words, contexts = words[order[starts]], contexts[order[starts]]
+                yield _rows(_shard_of(words, contexts, frequent, shards), words, contexts, np.zeros(len(words)), counts, np.zeros(0), 0, np.zeros(0))
 
-def score_words(docs: DataFrame, totals: Totals, frequent: FrequentWords, shards: int) -> DataFrame:
+    def seat(shard: pa.Table) -> pa.Table:
+        number = shard["shard"][0].as_py()
+        words, contexts = _pairs(shard)
+        order, starts = _distinct(words, contexts)
+        counts = _sums(_joined(shard, "counts", np.uint32).astype(np.int64)[order], starts)
+        words, contexts = words[order[starts]], contexts[order[starts]]
+        seen = np.flatnonzero(counts)
+        tables, found = np.zeros(len(words)), []
+        if len(seen):
+            w, c, n = words[seen], contexts[seen], counts[seen]
+            often = find(frequent, w)[1]
+            for _, seating in zip(range(BURN_IN), seat_pairs(w, c, n, often, shards, number)):
+                pass
+            tables[seen] = seating.tables
+            ending = (c & np.uint64(255)).astype(np.int64)
+            rare = seating.first[~often[seating.first]]
+            upper = np.bincount(ending[rare], seating.class_tables[~often[seating.first]], CLASSES)
+            lower = np.bincount(ending[~often], seating.tables[~often], CLASSES)
+            size = np.zeros(CLASSES)
+            size[0] = len(np.unique(w[~often]))
+            found += zip([-1] * CLASSES, range(CLASSES), lower, upper, size)
+            order, starts = _distinct(w[often], ending[often])
+            at = order[starts]
+            found += zip(w[often][at], ending[often][at], _sums(seating.tables[often][order], starts), np.zeros(len(at)), _sums(n[often][order], starts))
+            hot = often & (n * FREQUENT_PAIRS >= tokens)
+            found += zip(w[hot], c[hot], n[hot], seating.tables[hot], n[hot])
+        context, at = np.unique(contexts, return_inverse=True)
+        sums = [np.bincount(at, x, len(context)).astype(np.uint32) for x in (counts, tables)]
+        home = (mix(context) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        used, edges = np.unique(home[order], return_index=True)
+        edges = np.append(edges, len(order))
+        packed = [pa.array([x[order][a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (context, *sums)]
+        names = ("word", "context", "customers", "tables", "seen")
+        structs = [[dict(zip(names, map(int, x))) for x in found]] + [[]] * (len(used) - 1)
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
+        return pa.table([pa.array(used, pa.int32()), pa.array([number] * len(used), pa.int32()), *packed, pa.array(structs, kind)],
+                        ["home", "shard", "contexts", "customers", "tables", "found"])
+
+    return docs.select("text", "learn").mapInArrow(count, ENTRIES).groupBy("shard").applyInArrow(seat, SEATED)
+
+
+def context_sizes(seated: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and tables of a few contexts, given by sorted keys."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, here = find(wanted, _joined(batch, "contexts", np.uint64))
+            sums = [np.bincount(at[here], _joined(batch, x, np.uint32)[here], len(wanted)).astype(np.int64) for x in ("customers", "tables")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), *map(pa.array, sums)], ["at", "customers", "tables"])
+
+    if not len(wanted):
+        return np.zeros(0), np.zeros(0)
+    picked = seated.select("contexts", "customers", "tables").mapInArrow(pick, "at long, customers long, tables long")
+    sums = picked.groupBy("at").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).orderBy("at").toPandas()
+    return sums["customers"].to_numpy(float), sums["tables"].to_numpy(float)
+
+
+def train_words(seated: DataFrame, frequent: np.ndarray) -> tuple[Classes, FrequentWords, FrequentPairs]:
+    """Class restaurants, and what is known of frequent words and pairs."""
+    found = seated.select(F.explode("found").alias("x")).select("x.*").groupBy("word", "context").agg(
+        *[F.sum(x).alias(x) for x in ("customers", "tables", "seen")]
+    ).toPandas().astype(np.int64)
+    rare = found[found["word"] < 0].set_index("context").reindex(range(CLASSES), fill_value=0)
+    of_word = found[(found["word"] >= 0) & (found["context"] < CLASSES)]
+    row = np.searchsorted(frequent, of_word["word"].to_numpy().view(np.uint64))
+    customers, seen = np.zeros((len(frequent), CLASSES)), np.bincount(row, of_word["seen"], len(frequent))
+    customers[row, of_word["context"]] = of_word["customers"]
+    word, ending = (x.ravel() for x in np.indices(customers.shape))
+    tables, chances = np.minimum(customers, 1).ravel(), np.zeros(customers.size)
+    rng = np.random.default_rng(0)
+
+    def classes() -> Classes:
+        return Classes(
+            rare["customers"].to_numpy(float) + customers.sum(axis=0),
+            rare["tables"].to_numpy(float) + np.bincount(ending, tables, CLASSES),
+            float(rare["seen"].sum() + len(frequent)),
+        )
+
+    for sweep in range(BURN_IN + SAMPLES if len(frequent) else 0):
+        tables, chance = seat_classes(customers.ravel(), tables, word, ending, classes(), rng)
+        chances += chance / SAMPLES if sweep >= BURN_IN else 0
+    words = FrequentWords(frequent, np.log10(seen + 1), chances.reshape(customers.shape))
+
+    hot = found[found["context"] >= CLASSES]
+    key, context = (hot[x].to_numpy().view(np.uint64) for x in ("word", "context"))
+    wanted, at = np.unique(context, return_inverse=True)
+    inside, opened = (x[at] for x in context_sizes(seated, wanted))
+    row = np.searchsorted(frequent, key)
+    chance = words.chances[row, (context & np.uint64(255)).astype(np.int64)]
+    score = (hot["customers"] - DISCOUNT * hot["tables"]).to_numpy() + (STRENGTH + DISCOUNT * opened) * chance
+    keys = pair_keys(key, context)
+    order = np.argsort(keys)
+    return classes(), words, FrequentPairs(keys[order], words.counted[row][order], np.log10(score / (STRENGTH + inside))[order])
+
+
+def context_totals(seated: DataFrame) -> DataFrame:
+    """Customers and tables of every context, sent to each shard that has it, as entries without a slice."""
+
+    def total(rows: pa.Table) -> pa.Table:
+        contexts, at = np.unique(_joined(rows, "contexts", np.uint64), return_inverse=True)
+        sums = [np.bincount(at, _joined(rows, x, np.uint32), len(contexts)).astype(np.uint32)[at] for x in ("customers", "tables")]
+        edges = np.cumsum([0, *(len(x) // 8 for x in rows["contexts"].to_pylist())])
+        packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in sums]
+        return pa.table([rows["shard"], rows["contexts"], *packed], ["shard", "done", "counts", "texts"])
+
+    totals = seated.groupBy("home").applyInArrow(total, "shard int, done binary, counts binary, texts binary")
+    empty = [F.lit(None).cast("binary").alias(x) for x in list(PACKED)[:5]]
+    return totals.select("shard", *empty, "texts", "counts", F.lit(None).cast("binary").alias("learn"), F.lit(None).cast("long").alias("slice"), "done")
+
+
+def score_words(docs: DataFrame, totals: DataFrame, classes: Classes, frequent: FrequentWords, hot: FrequentPairs, shards: int) -> DataFrame:
     """Per row of (doc_id, text, learn): doc_id, tokens, known, counted and score."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in slices(batch.column("text"), 4 << 20):
+            for rows in slices(batch.column("text"), SLICE):
                 number += 1
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                pairs, text = tokens_of(part.column("text"))
-                word = pairs >> np.uint64(8)
-                at = np.minimum(np.searchsorted(frequent.keys, word), max(len(frequent.keys) - 1, 0))
-                often = frequent.keys[at] == word if len(frequent.keys) else np.zeros(len(word), bool)
-                of, at, context = text[often], at[often], (pairs[often] & np.uint64(255)).astype(np.int64)
-                size = part.num_rows
+                words, contexts, text = tokens_of(part.column("text"))
+                at, often = find(hot.keys, pair_keys(words, contexts))
+                of, at, size = text[often], at[often], part.num_rows
                 done = np.column_stack([
                     part.column("doc_id").fill_null(0).to_numpy().view(np.float64),  # the id's own bits
                     np.bincount(text, minlength=size), np.bincount(of, minlength=size),
-                    np.bincount(of, frequent.counted[at], size), np.bincount(of, frequent.scores[at, context], size),
+                    np.bincount(of, hot.counted[at], size), np.bincount(of, hot.scores[at], size),
                 ])
-                rest = np.lexsort((pairs[~often], text[~often]))
-                pairs, text = pairs[~often][rest], text[~often][rest]
-                new = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])])[: len(pairs)])
+                words, contexts, text = words[~often], contexts[~often], text[~often]
+                order, starts = _distinct(words, contexts, text)
+                new = order[starts]
+                words, contexts, text = words[new], contexts[new], text[new]
                 learn = part.column("learn").to_numpy(zero_copy_only=False).astype(np.uint8)
-                yield _rows(shards, pairs[new], text[new], np.diff(np.append(new, len(pairs))), learn, number, done)
+                yield _rows(_shard_of(words, contexts, frequent.keys, shards), words, contexts, text, np.diff(np.append(starts, len(order))), learn, number, done)
 
     def score(shard: pa.Table) -> pa.Table:
+        number = shard["shard"][0].as_py()
+        sizes = shard.filter(pc.is_null(shard["slice"]))
+        shard = shard.filter(pc.is_valid(shard["slice"]))
         counts = _joined(shard, "counts", np.uint32).astype(np.int64)
-        text = _joined(shard, "texts", np.uint32)
-        sizes = [len(x) // 4 for x in shard["texts"].to_pylist()]
+        lengths = [len(x) // 4 for x in shard["texts"].to_pylist()]
         learns = [np.frombuffer(x, np.uint8) for x in shard["learn"].to_pylist()]
         base = np.cumsum([0, *map(len, learns)])
-        row = text + np.repeat(base[:-1], sizes)
-        pairs, customers, pair = _counted(_pairs(shard), counts * np.concatenate(learns)[row])
-        _, word = np.unique(pairs >> np.uint64(8), return_inverse=True)
-        seen = np.bincount(word, customers)[word]
-        scores = log_probabilities(pairs, customers, totals, shard["shard"][0].as_py()) if len(pairs) else np.zeros(0)
-        sums = np.column_stack([
-            np.bincount(row, weights, base[-1])
-            for weights in (counts * (seen[pair] > 0), counts * np.log10(seen[pair] + 1), counts * scores[pair])
-        ])
+        row = _joined(shard, "texts", np.uint32) + np.repeat(base[:-1], lengths)
+        sums = np.zeros((base[-1], MEASURES - 1))
+        if len(row):
+            words, contexts = _pairs(shard)
+            order, starts = _distinct(words, contexts)
+            row, counts = row[order], counts[order]
+            words, contexts = words[order[starts]], contexts[order[starts]]
+            customers = _sums(counts * np.concatenate(learns)[row], starts)
+            keys = _joined(sizes, "done", np.uint64)
+            by_key = np.argsort(keys)
+            at = by_key[np.searchsorted(keys, contexts, sorter=by_key)]
+            inside, opened = (_joined(sizes, x, np.uint32)[at].astype(float) for x in ("counts", "texts"))
+            known, often = find(frequent.keys, words)
+            chances = np.zeros(len(words))
+            chances[often] = frequent.chances[known[often], (contexts[often] & np.uint64(255)).astype(np.int64)]
+            chance = pair_chances(words, contexts, customers, often, chances, inside, opened, classes, number)
+            _, word = np.unique(words, return_inverse=True)
+            counted = np.log10(np.bincount(word, customers)[word] + 1)
+            counted[often] = frequent.counted[known[often]]
+            pair = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+            sums = np.column_stack([np.bincount(row, counts * x[pair], base[-1]) for x in (counted > 0, counted, np.log10(chance))])
         parts = [sums[a:b].tobytes() for a, b in zip(base, base[1:])]
         return pa.table({"slice": shard["slice"], "sums": pa.array(parts, pa.binary()), "done": shard["done"]})
 
@@ -255,7 +457,8 @@ def score_words(docs: DataFrame, totals: Totals, frequent: FrequentWords, shards
             "known": (done[:, 2] + sums[:, 0]).astype(np.int64), "counted": done[:, 3] + sums[:, 1], "score": done[:, 4] + sums[:, 2],
         })
 
-    scored = docs.mapInArrow(look_up, ENTRIES).groupBy("shard").applyInArrow(score, "slice long, sums binary, done binary")
+    entries = docs.mapInArrow(look_up, ENTRIES).unionByName(totals)
+    scored = entries.groupBy("shard").applyInArrow(score, "slice long, sums binary, done binary")
     return scored.groupBy("slice").applyInArrow(add_up, "doc_id long, tokens long, known long, counted double, score double")
 
 
@@ -266,11 +469,12 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     frequency with one added) and score, both log10 probabilities, and perplexity.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    tokens = docs.filter("learn").agg(F.coalesce(F.sum(word_count(F.col("text")) + 1), F.lit(0))).first()[0]
+    tokens, often = find_frequent(docs.filter("learn").select("text"))
     shards = max(docs.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    totals, frequent = train_words(docs.filter("learn").select("text"), max(tokens, 1), shards)
-    total = float(np.log10(tokens + totals.words + 1))
-    return score_words(docs, totals, frequent, shards).select(
+    seated = written(seat_words(docs, tokens, often, shards))
+    classes, frequent, hot = train_words(seated, often)
+    total = float(np.log10(tokens + classes.words + 1))
+    return score_words(docs, context_totals(seated), classes, frequent, hot, shards).select(
         "doc_id",
         F.col("tokens").alias("n_tokens"),
         F.col("known").alias("n_known"),
