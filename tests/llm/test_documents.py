@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,6 +181,15 @@ def test_word_model_learns_which_word_follows_which(spark):
     assert rows[60] > rows[61] + 8
 
 
+@pytest.mark.parametrize("odds", [0.5, 40, 2000])
+def test_many_customers_open_as_many_tables_as_one_by_one(odds):
+    expected = 1.0
+    for j in range(1, 5000):
+        expected += odds / (odds + j - word_model.DISCOUNT * expected)
+    opened = word_model.open_tables(np.full(2000, 5000), np.full(2000, float(odds)), np.random.default_rng(1))
+    assert opened.mean() == pytest.approx(expected, rel=0.03)
+
+
 def test_empty_tables(nothing):
     assert quality.keep_good_documents(nothing).count() == 0
     assert mixing.mix_sources(nothing).count() == mixing.mixed_documents(nothing).count() == 0

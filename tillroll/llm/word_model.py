@@ -48,7 +48,7 @@ FREQUENT = 2000
 FREQUENT_PAIRS = 20_000
 BURN_IN = 3
 SAMPLES = 4
-EXACT_CUSTOMERS = 24
+BLOCK = 12  # a block is this part of the customers seated before it
 SLICE = 4 << 20
 END = np.uint64(0x5D2A9C41E7B3F086)
 PACKED = {"high": np.uint32, "low": np.uint16, "before_high": np.uint32, "before_low": np.uint16, "ending": np.uint8, "texts": np.uint32, "counts": np.uint32}
@@ -130,17 +130,21 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def open_tables(customers: np.ndarray, odds: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Tables that the ``customers`` of each word open; ``odds`` weigh a new table against one customer.
 
-    After the first customers the chance is small and nearly constant, so the many later
-    ones of frequent words are seated by one draw.
+    The first customers are seated one by one, later ones in blocks that grow with the
+    number seated, so that the chance hardly changes within a block.
     """
+    customers = np.rint(customers).astype(np.int64)
     tables = np.minimum(customers, 1).astype(float)
-    seated = np.flatnonzero(customers > 1)
-    for j in range(1, EXACT_CUSTOMERS):
-        chance = odds[seated] / (odds[seated] + j - DISCOUNT * tables[seated])
-        tables[seated] += rng.random(len(seated)) < chance
-        seated = seated[customers[seated] > j + 1]
-    more = rng.poisson(odds[seated] * np.log(customers[seated] / EXACT_CUSTOMERS))
-    tables[seated] = np.minimum(tables[seated] + more, customers[seated])
+    seated, j = np.flatnonzero(customers > 1), 1
+    while len(seated):
+        block = max(1, j // BLOCK)
+        chance = odds[seated] / (odds[seated] + j + (block - 1) / 2 - DISCOUNT * tables[seated])
+        if block == 1:
+            tables[seated] += rng.random(len(seated)) < chance
+        else:
+            tables[seated] += rng.binomial(np.minimum(block, customers[seated] - j), chance)
+        j += block
+        seated = seated[customers[seated] > j]
     return tables
 
 
