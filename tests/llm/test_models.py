@@ -124,3 +124,20 @@ def test_toxicity_on_held_out_texts(spark):
     odd = documents(spark, odd_texts()).select(toxicity.toxicity(F.col("text"), model).alias("score")).collect()
     assert all(0 <= row.score <= 1 for row in odd) and odd[0].score == odd[1].score
     assert toxicity.train_toxicity(docs.filter("toxic = 0")) is None
+
+
+def test_training_takes_each_text_once_and_no_more_than_stated(spark, monkeypatch):
+    # Labels made up for the test; one text has many copies, and many rows have none.
+    rows = [(prose(i, 20), i % 2, "en") for i in range(60)] + [(prose(0, 20), 0, "en"), (None, 1, "en")] * 100
+    docs = spark.createDataFrame(rows, "text string, toxic int, lang string")
+    sizes = []
+    fit = toxicity.fit_network
+    monkeypatch.setattr(toxicity, "fit_network", lambda found, labels: sizes.append(len(found)) or fit(found, labels, steps=1))
+    toxicity.train_toxicity(docs, max_toxic=12, max_clean=20)
+    assert sizes == [24]  # three quarters of 32
+
+
+def test_language_of_one_text_is_learned(spark):
+    texts = [(prose(i, 20), f"l{i}") for i in range(8) for _ in range(50)]
+    model = languages.train_languages(spark.createDataFrame(texts, "text string, lang string"), per_language=5)
+    assert list(model.languages) == [f"l{i}" for i in range(8)]

@@ -8,7 +8,7 @@ cosine. If it is farther from that centroid than almost all training documents o
 the language were, it is marked as rejected.
 
 Document frequencies are counted over all training documents. Clustering sees at
-most ``per_language`` documents of a language.
+most ``per_language`` different texts of a language.
 
 Defined results for odd input: a text that is null or has no letter is ``und`` with
 score 0 and is rejected, and so is every text if there was nothing to learn from.
@@ -23,9 +23,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.text import text_places, texts_at
 from tillroll.llm.words import slices, text_bytes
 from tillroll.sources.tables import read_table
 
@@ -109,9 +110,9 @@ def train_languages(
     )
     n, frequencies = _document_frequencies(known.select("text"))
     rarity = np.log((1 + n) / (1 + frequencies)).astype(np.float32) + np.float32(0.1)
-    sizes = docs.filter(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("rows"))
-    draw = F.xxhash64("text").bitwiseAND(2**31 - 1) / 2**31
-    sample = known.join(F.broadcast(sizes), "lang").filter(draw * F.col("rows") < per_language)
+    order = Window.partitionBy("lang").orderBy("place")
+    places = text_places(known).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language).drop("rank")
+    sample = texts_at(known, places)
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         column = pa.array(rows["text"], pa.string())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,3 +28,13 @@ def word_count(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
+
+
+def text_places(rows: DataFrame) -> DataFrame:
+    """The distinct rows with the hash of their text, ``place``, instead of the text."""
+    return rows.withColumn("place", F.xxhash64("text")).drop("text").distinct()
+
+
+def texts_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """One row of ``rows`` for each of a few ``places``; no column may be null."""
+    return rows.withColumn("place", F.xxhash64("text")).join(F.broadcast(places), places.columns).dropDuplicates(places.columns)
