@@ -5,6 +5,7 @@
    (returns, zero lines and adjustments go; revenue is gross, never netted);
 3. parse the invoice date, failing the job on text that does not parse
    (only surviving lines are parsed, so junk dates on dropped lines are harmless);
+   a line without a date, empty or a null token such as ``NA``, stays with a null date;
 4. add the unrounded line total;
 5. cut the fraction off the customer id.
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import strict_timestamp
-from tillroll.schema import INVOICE_DATE_FORMAT, LANDED_HEADER, SALES_COLUMNS
+from tillroll.schema import INVOICE_DATE_FORMAT, LANDED_HEADER, SALES_COLUMNS, SOURCE_FILE, UPLOADED_AT
 from tillroll.sources.landed import TYPED_LANDED_LINES_SQL
 
 MISSING_CUSTOMER = "missing_customer"
@@ -57,7 +58,7 @@ def keep_positive_sales(df: DataFrame) -> DataFrame:
 
 
 def parse_invoice_date(df: DataFrame, fmt: str = INVOICE_DATE_FORMAT) -> DataFrame:
-    """Invoice date text as a zone-less timestamp; text that does not parse fails."""
+    """Invoice date text as a zone-less timestamp; text that does not parse fails, a missing date stays null."""
     return df.withColumn("invoicedate", strict_timestamp("invoicedate", fmt))
 
 
@@ -67,9 +68,13 @@ def add_line_total(df: DataFrame) -> DataFrame:
 
 
 def cast_customer_id(df: DataFrame) -> DataFrame:
-    """Customer id as bigint, fraction cut off; columns in the sales table's order."""
+    """Customer id as bigint, fraction cut off; columns in the sales table's order.
+
+    The export a line came in and its upload time, when present, follow them.
+    """
     out = df.withColumn("customerid", F.col("customerid").cast("bigint"))
-    return out.select(*SALES_COLUMNS) if set(SALES_COLUMNS) <= set(out.columns) else out
+    origin = [c for c in (SOURCE_FILE, UPLOADED_AT) if c in out.columns]
+    return out.select(*SALES_COLUMNS, *origin) if set(SALES_COLUMNS) <= set(out.columns) else out
 
 
 def clean_lines(typed: DataFrame, fmt: str = INVOICE_DATE_FORMAT) -> DataFrame:

@@ -35,6 +35,9 @@ BOM_LATIN1 = "\u00ef\u00bb\u00bf"
 # Column carrying the object key of the landed file a line came in.
 SOURCE_FILE = "source_file"
 
+# Column carrying the time that file was last written.
+UPLOADED_AT = "uploaded_at"
+
 # Landed lines with every field kept as text, names normalised.
 LANDED_TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in LINE_COLUMNS]

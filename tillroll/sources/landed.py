@@ -2,9 +2,9 @@
 
 Reading happens in three steps, each usable on its own:
 
-1. :func:`read_landed_text` reads every field as text under a declared
-   all-string schema taken from the files' header, so columns are found by
-   header name and every file's header is checked against it.
+1. :func:`read_landed_text` reads every field as text and finds columns by header
+   name. Exports may order their columns differently: those that share a header are
+   read together under a declared all-string schema, and the groups are united by name.
 2. :func:`normalize_headers` strips a byte-order mark from the first name and
    lower-cases all names. Spark drops a leading mark itself when reading line
    by line but keeps it (as ``ï»¿``) in multi-line mode.
@@ -17,7 +17,9 @@ table of text fields (:func:`type_landed_lines` on the table directly).
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,12 @@ from tillroll.schema import (
     LANDED_ENCODING,
     LINE_COLUMNS,
     SOURCE_FILE,
+    UPLOADED_AT,
 )
+from tillroll.sources.storage import first_line, literal_path
+
+# Headers read at the same time; each takes one short request.
+HEADER_READERS = 32
 
 
 def normalize_header_name(name: str) -> str:
@@ -65,15 +72,31 @@ def csv_read_options(encoding: str, multiline: bool) -> dict[str, str]:
     }
 
 
-def header_names(
+def exports_by_header(
     spark: SparkSession, path: str | Iterable[str], encoding: str = LANDED_ENCODING, multiline: bool = False
-) -> list[str]:
-    """Column names in the header of the first export under ``path``.
+) -> dict[tuple[str, ...], list[str]]:
+    """The exports under ``path``, grouped by the column names in their header.
 
-    Spark reads only the first record for this, since no types are inferred.
+    Names are those that Spark finds, so a byte-order mark belongs to the first one in
+    multi-line mode only. Only the first line of each file is read; empty files have no
+    header and no lines.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.options(**csv_read_options(encoding, multiline)).csv(paths).columns
+    files = spark.read.schema("line string").options(**csv_read_options(encoding, multiline)).csv(paths).inputFiles()
+
+    def names(file: str) -> tuple[str, ...]:
+        line = first_line(spark, file).decode(encoding)
+        if not multiline:
+            line = line.removeprefix(BOM_CHAR).removeprefix(BOM_LATIN1)
+        return tuple(next(csv.reader([line]), ()))
+
+    groups: dict[tuple[str, ...], tuple[tuple[str, ...], list[str]]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for file, found in zip(files, readers.map(names, files)):
+            if found:
+                # Spark compares headers regardless of case.
+                groups.setdefault(tuple(name.lower() for name in found), (found, []))[1].append(file)
+    return dict(groups.values())
 
 
 def object_key(file_path: Column, key_root: str) -> Column:
@@ -101,17 +124,33 @@ def read_landed_text(
 ) -> DataFrame:
     """Every field of every export under ``path`` as text, names normalised.
 
-    The schema is declared (all strings, names from the header) and Spark
-    checks each file's header against it, so a file whose columns differ
-    fails instead of being misread. With ``key_root`` the lines also carry
-    ``source_file``, the object key of their file below that root.
+    Columns are found by header name in every export, whatever their order; an export
+    that lacks one fails the read, as does a folder without any header. With ``key_root``
+    the lines also carry ``source_file``, the object key of their file below that root,
+    and ``uploaded_at``, when that file was last written.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    names = header_names(spark, paths, encoding, multiline)
+    groups = exports_by_header(spark, paths, encoding, multiline)
+    if not groups:
+        raise ValueError(f"no export with a header under {paths}")
+    parts = [
+        _read_group(spark, names, paths if len(groups) == 1 else [literal_path(spark, f) for f in files], encoding, multiline, key_root)
+        for names, files in groups.items()
+    ]
+    united = parts[0]
+    for part in parts[1:]:
+        united = united.unionByName(part)
+    return united
+
+
+def _read_group(
+    spark: SparkSession, names: tuple[str, ...], paths: list[str], encoding: str, multiline: bool, key_root: str | None
+) -> DataFrame:
+    """Exports that share the header ``names``; Spark checks each file against it."""
     normalised = [normalize_header_name(n) for n in names]
     missing = [c for c in LINE_COLUMNS if c not in normalised]
     if missing:
-        raise ValueError(f"export header lacks columns {missing}: {names}")
+        raise ValueError(f"export header lacks columns {missing}: {list(names)}, in {paths[0]}")
     declared = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     df = (
         spark.read.schema(declared)
@@ -123,6 +162,7 @@ def read_landed_text(
     columns = [F.col(c) for c in LINE_COLUMNS]
     if key_root is not None:
         columns.append(object_key(F.col("_metadata.file_path"), key_root).alias(SOURCE_FILE))
+        columns.append(F.col("_metadata.file_modification_time").alias(UPLOADED_AT))
     return df.select(*columns)
 
 
@@ -131,8 +171,8 @@ def type_landed_lines(df: DataFrame) -> DataFrame:
 
     Empty, NA, N/A, NaN and NULL fields become null. Quantity becomes bigint,
     UnitPrice and CustomerID double, after trimming spaces; text in them that
-    is not a number fails the job. Other fields stay as written. A
-    ``source_file`` column, when present, is kept.
+    is not a number fails the job. Other fields stay as written. The columns
+    ``source_file`` and ``uploaded_at``, when present, are kept.
     """
     typed = [
         text_field("invoiceno").alias("invoiceno"),
@@ -144,9 +184,7 @@ def type_landed_lines(df: DataFrame) -> DataFrame:
         strict_number("customerid", "double").alias("customerid"),
         text_field("country").alias("country"),
     ]
-    if SOURCE_FILE in df.columns:
-        typed.append(F.col(SOURCE_FILE))
-    return df.select(*typed)
+    return df.select(*typed, *[c for c in (SOURCE_FILE, UPLOADED_AT) if c in df.columns])
 
 
 def typed_landed_table(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ these helpers in the same run are ever removed.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -50,6 +51,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def first_line(spark: SparkSession, file_uri: str) -> bytes:
+    """The first line of a file given as Spark lists it, without its line break."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        # One character per byte, so that the caller decides on the encoding.
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "ISO-8859-1"))
+        return (reader.readLine() or "").encode("latin-1")
+    finally:
+        stream.close()
+
+
+def literal_path(spark: SparkSession, file_uri: str) -> str:
+    """The path of a file given as Spark lists it, with characters of path patterns escaped."""
+    jvm = spark.sparkContext._jvm
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri)).toString())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside folder ``path``."""
     fs, hadoop_path = _filesystem(spark, path)
