@@ -124,3 +124,25 @@ def test_object_keys_are_as_stored(spark, workdir):
     export(workdir / "in", "new year + 5%.csv", "France")
     lines = read_sales_csv(spark, str(workdir / "in"), key_root=str(workdir / "in"))
     assert [row.source_file for row in lines.collect()] == ["new year + 5%.csv"]
+
+
+@pytest.mark.parametrize("mode", ["append", "snapshot"])
+def test_sql_shows_each_streamed_load(spark, workdir, mode):
+    target = str(workdir / "sales")
+
+    def load():
+        ingest_on_arrival(spark, str(workdir / "in"), target, str(workdir / "check"), mode=mode).awaitTermination()
+
+    # A return, which no load keeps, comes first.
+    export(workdir / "in", "a.csv", "France", quantity="-1", age_days=3)
+    load()
+    assert markets(spark, target) == []
+    register_sales_table(spark, target)
+    try:
+        for age, (market, quantity) in enumerate([("Spain", "1"), ("Norway", "1"), ("Norway", "0")]):
+            export(workdir / "in", f"{age}.csv", market, quantity=quantity, age_days=2 - age)
+            load()
+            assert sorted(row.country for row in spark.sql("SELECT country FROM sales").collect()) == markets(spark, target)
+        assert markets(spark, target) == (["Norway", "Spain"] if mode == "append" else [])
+    finally:
+        spark.sql("DROP TABLE sales")

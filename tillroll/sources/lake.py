@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import PARTITION_COLUMN, PREVIEW_COUNTRY, SALES_COLUMNS, SALES_SCHEMA
-from tillroll.sources.storage import list_names, move_children, move_folder, path_exists, qualified, remove_own_folder, staging_beside
+from tillroll.sources.storage import list_names, make_folder, move_children, move_folder, path_exists, qualified, remove_own_folder, staging_beside
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: str | None) -> Non
     writer.parquet(path)
 
 
-def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+def rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     adaptive = (df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") or "").lower() == "true"
     # Without adaptive execution a rebalance on the partition column is a
     # plain hash on it, which gives a dominant value one task; rebalance
@@ -56,7 +56,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, reb
     spark = df.sparkSession
     staging = staging_beside(path)
     if rebalance:
-        df = _rebalanced(df, partition_by)
+        df = rebalanced(df, partition_by)
     try:
         _write(df, staging, "errorifexists", partition_by)
     except Exception:
@@ -91,12 +91,14 @@ def append_sales_once(df: DataFrame, path: str, written: str) -> None:
     The rows are first written in full to a fresh folder, which then becomes
     ``written``; from there the files move into the table's country folders. A load
     that was stopped on the way and runs again finds ``written`` and moves what is
-    left in it, so no row is missing or there twice.
+    left in it, so no row is missing or there twice. Without any row the table is
+    empty but readable.
     """
     spark = df.sparkSession
+    make_folder(spark, path)
     if not path_exists(spark, written):
         staging = staging_beside(path)
-        _write(_rebalanced(_sales_rows(df), PARTITION_COLUMN), staging, "errorifexists", PARTITION_COLUMN)
+        _write(rebalanced(_sales_rows(df), PARTITION_COLUMN), staging, "errorifexists", PARTITION_COLUMN)
         move_folder(spark, staging, written)
     for name in list_names(spark, written):
         if name.startswith(f"{PARTITION_COLUMN}="):
@@ -116,6 +118,25 @@ def write_sales_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
     replace_table(_sales_rows(df), path, PARTITION_COLUMN, rebalance)
 
 
+def is_view(spark: SparkSession, name: str) -> bool:
+    return (spark.catalog.getTable(name).tableType or "").upper() == "VIEW"
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that catalog table ``name`` shows; None for a view."""
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
+    return qualified(spark, row["data_type"]) if row else None
+
+
+def free_table_name(spark: SparkSession, name: str) -> None:
+    """Take ``name`` from a view or external table, whose data stays; a managed table is refused."""
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        if (spark.catalog.getTable(name).tableType or "").upper() == "MANAGED":
+            raise ValueError(f"table {name} exists and is managed; refusing to replace it")
+        spark.sql(f"DROP {'VIEW' if is_view(spark, name) else 'TABLE'} {name}")
+
+
 def register_sales_table(spark: SparkSession, path: str, name: str = "sales") -> DataFrame:
     """Expose the sales folder at ``path`` as catalog table ``name``.
 
@@ -125,12 +146,7 @@ def register_sales_table(spark: SparkSession, path: str, name: str = "sales") ->
     A temporary view of that name would shadow the table in SQL, so it is
     dropped first.
     """
-    spark.catalog.dropTempView(name)
-    if spark.catalog.tableExists(name):
-        existing = spark.catalog.getTable(name)
-        if (existing.tableType or "").upper() == "MANAGED":
-            raise ValueError(f"table {name} exists and is managed; refusing to replace it")
-        spark.sql(f"DROP TABLE {name}")
+    free_table_name(spark, name)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
@@ -142,12 +158,12 @@ def register_sales_table(spark: SparkSession, path: str, name: str = "sales") ->
 
 
 def refresh_sales_table(spark: SparkSession, path: str, name: str = "sales") -> None:
-    """Register the folder again if table ``name`` shows it, so that SQL sees new and vanished markets."""
-    if not spark.catalog.tableExists(name):
-        return
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
-    if location and qualified(spark, location["data_type"]) == qualified(spark, path):
-        register_sales_table(spark, path, name)
+    """Let SQL see new and vanished markets if table ``name`` shows the folder; the table stays in place."""
+    # The full name passes by a temporary view of that name.
+    full_name = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(full_name) and table_location(spark, full_name) == qualified(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {full_name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(full_name)
 
 
 def query_sales(spark: SparkSession, sql: str, **params) -> DataFrame:

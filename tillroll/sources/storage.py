@@ -70,6 +70,35 @@ def literal_path(spark: SparkSession, file_uri: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri)).toString())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, hadoop_path = _filesystem(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears whole or not at all; False if ``path`` exists already."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    fs, draft_path = _filesystem(spark, draft)
+    _, final_path = _filesystem(spark, path)
+    stream = fs.create(draft_path, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.exists(final_path) and fs.rename(draft_path, final_path):
+        return True
+    fs.delete(draft_path, False)
+    return False
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _filesystem(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside folder ``path``."""
     fs, hadoop_path = _filesystem(spark, path)
