@@ -64,10 +64,15 @@ def first_line(spark: SparkSession, file_uri: str) -> bytes:
         stream.close()
 
 
+def escaped(path: str) -> str:
+    """``path`` with the characters of path patterns escaped, to name this one file."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def literal_path(spark: SparkSession, file_uri: str) -> str:
-    """The path of a file given as Spark lists it, with characters of path patterns escaped."""
+    """The escaped path of a file given as Spark lists it."""
     jvm = spark.sparkContext._jvm
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri)).toString())
+    return escaped(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri)).toString())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
