@@ -3,13 +3,13 @@
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
-from tillroll.operators import approximate, cleaning, markets, products, quality, reports, uploads
+from tillroll.operators import approximate, cleaning, markets, products, quality, reports, returns, uploads
 from tillroll.plans import jobs
 
 
 def _pairs():
     found = []
-    for module in (reports, markets, quality, cleaning, approximate, products, uploads, jobs):
+    for module in (reports, markets, quality, cleaning, approximate, products, returns, uploads, jobs):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str):
                 job = getattr(jobs, name[: -len("_SQL")].lower(), None)

@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approximate, cleaning, markets, products, quality, reports, uploads
+from tillroll.operators import approximate, baskets, cleaning, markets, products, quality, reports, returns, uploads
 from tillroll.plans import business, dashboard
 from tillroll.schema import DEFAULT_COUNTRY, LANDED_HEADER
 from tillroll.sources.landed import typed_landed_table
@@ -166,6 +166,20 @@ def business_report_refresh(spark: SparkSession, tables_dir: str, n: int = 10) -
     return business.business_report_refresh(_sales(spark, tables_dir), n)
 
 
+# What sells together.
+
+def product_association_rules(
+    spark: SparkSession, tables_dir: str, min_support: float = baskets.MIN_SUPPORT, min_confidence: float = baskets.MIN_CONFIDENCE
+) -> DataFrame:
+    return baskets.product_association_rules(_sales(spark, tables_dir), min_support, min_confidence)
+
+
+def product_recommendations(
+    spark: SparkSession, tables_dir: str, as_of: date | str = baskets.RECOMMEND_AS_OF, n: int = 10
+) -> DataFrame:
+    return baskets.product_recommendations(_sales(spark, tables_dir), as_of, n)
+
+
 # Sketches and catalogue hygiene.
 
 def approx_orders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +295,10 @@ def returns_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.returns_by_country(_typed(spark, tables_dir))
 
 
+def match_returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.match_returns_to_purchases(_typed(spark, tables_dir))
+
+
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.duplicate_lines(landed_lines_table(spark, tables_dir).select(*LANDED_HEADER))
 

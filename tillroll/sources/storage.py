@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +34,20 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as written to a new scratch folder, which goes when the application ends.
+
+    For results that several later steps read: they are computed once, and a lost
+    executor costs no more than the step that reads them.
+    """
+    spark = df.sparkSession
+    folder = new_scratch_dir(spark, purpose)
+    df.write.parquet(folder)
+    fs, hadoop_path = _filesystem(spark, folder)
+    fs.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def staging_beside(path: str) -> str:
     """A fresh folder next to ``path``, on the same filesystem, hidden from readers of its parent."""
     parent, _, name = path.rstrip("/").rpartition("/")
