@@ -13,7 +13,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approximate, baskets, cleaning, markets, products, quality, reports, returns, uploads
+from tillroll.operators import (
+    approximate, baskets, cleaning, markets, outlook, products, quality, reports, returns, segments, uploads,
+)
 from tillroll.plans import business, dashboard
 from tillroll.schema import DEFAULT_COUNTRY, LANDED_HEADER
 from tillroll.sources.landed import typed_landed_table
@@ -180,6 +182,20 @@ def product_recommendations(
     return baskets.product_recommendations(_sales(spark, tables_dir), as_of, n)
 
 
+# Customers and markets ahead.
+
+def customer_segments(
+    spark: SparkSession, tables_dir: str, as_of: date | str = segments.SEGMENTS_AS_OF, k: int = 4
+) -> DataFrame:
+    return segments.customer_segments(_sales(spark, tables_dir), as_of, k)
+
+
+def market_order_forecast(
+    spark: SparkSession, tables_dir: str, as_of: date | str = outlook.FORECAST_AS_OF, months: int = 3
+) -> DataFrame:
+    return outlook.market_order_forecast(_sales(spark, tables_dir), as_of, months)
+
+
 # Sketches and catalogue hygiene.
 
 def approx_orders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
