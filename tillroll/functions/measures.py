@@ -63,7 +63,11 @@ def month_start(column: str = "invoicedate") -> Column:
 
     Computed through a date so that it never depends on the session zone.
     """
-    return F.trunc(F.col(column).cast("date"), "month").cast("timestamp_ntz")
+    return month_start_of(F.col(column))
+
+
+def month_start_of(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month").cast("timestamp_ntz")
 
 
 def hour_of_day(column: str = "invoicedate") -> Column:

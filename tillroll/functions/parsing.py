@@ -28,18 +28,22 @@ def text_field(name: str) -> Column:
     return F.when(~is_null_token(F.col(name)), F.col(name))
 
 
-def strict_number(name: str, data_type: str) -> Column:
-    """A trimmed numeric field cast to ``data_type``; non-numbers raise.
+def _number(trimmed: Column, data_type: str) -> Column:
+    """Trimmed text as a number, null if it is none.
 
     Whole numbers may be written with a decimal point and zeros, as ``6.0``. Spellings
     that only a programming language takes for a number, as ``2.5d``, are none.
     """
-    trimmed = F.trim(F.col(name))
     if data_type == "bigint":
         whole = F.when(trimmed.rlike(r"^[+-]?\d+\.0*$"), F.substring_index(trimmed, ".", 1))
-        parsed = F.coalesce(trimmed.try_cast(data_type), whole.try_cast(data_type))
-    else:
-        parsed = F.when(trimmed.rlike("^[-+.0-9eE]+$"), trimmed.try_cast(data_type))
+        return F.coalesce(trimmed.try_cast(data_type), whole.try_cast(data_type))
+    return F.when(trimmed.rlike("^[-+.0-9eE]+$"), trimmed.try_cast(data_type))
+
+
+def strict_number(name: str, data_type: str) -> Column:
+    """A trimmed numeric field cast to ``data_type``; non-numbers raise."""
+    trimmed = F.trim(F.col(name))
+    parsed = _number(trimmed, data_type)
     return (
         F.when(is_null_token(trimmed), F.lit(None).cast(data_type))
         .when(
@@ -50,6 +54,12 @@ def strict_number(name: str, data_type: str) -> Column:
     )
 
 
+def lenient_number(name: str, data_type: str) -> Column:
+    """A trimmed numeric field cast to ``data_type``, null for null tokens and non-numbers alike."""
+    trimmed = F.trim(F.col(name))
+    return F.when(~is_null_token(trimmed), _number(trimmed, data_type))
+
+
 def strict_timestamp(name: str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
     """Date text parsed to a zone-less timestamp; text that does not match raises.
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import exact_money, month_start, month_start_of
 from tillroll.functions.parsing import lenient_invoice_date
+from tillroll.operators.cleaning import clean_lines
 from tillroll.schema import SOURCE_FILE
 from tillroll.sources.landed import TYPED_LANDED_LINES_SQL
 
@@ -80,6 +83,33 @@ def late_arrivals_by_file(typed: DataFrame, events: DataFrame, days: int = 7) ->
     )
 
 
+def monthly_revenue_revisions(typed: DataFrame, events: DataFrame) -> DataFrame:
+    """How each month's revenue grew with the month in which its exports were uploaded.
+
+    An export counts from the earliest event announced for its key; exports without one
+    come last, with a null upload month. Each row adds that upload month's revenue to the
+    total so far, and compares it with what is known today. Lines are first reduced to
+    one row per sales month and export.
+    """
+    per_export = clean_lines(typed).groupBy(month_start().alias("sales_month"), SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(exact_money()).alias("added")
+    )
+    uploads = events.groupBy(F.col("object_key").alias(SOURCE_FILE)).agg(month_start_of(F.min("event_time")).alias("upload_month"))
+    per_upload = per_export.join(uploads, SOURCE_FILE, "left").groupBy("sales_month", "upload_month").agg(
+        F.sum("lines").alias("lines"), F.sum("added").alias("added")
+    )
+    month = W.partitionBy("sales_month")
+    so_far = F.sum("added").over(month.orderBy(F.col("upload_month").asc_nulls_last())).cast("double")
+    return per_upload.select(
+        "sales_month",
+        "upload_month",
+        "lines",
+        F.col("added").cast("double").alias("revenue_added"),
+        so_far.alias("revenue_so_far"),
+        F.try_divide(so_far, F.sum("added").over(month).cast("double")).alias("share_of_final"),
+    )
+
+
 # DuckDB SQL: lines dated over a week before their file's upload.
 LATE_ARRIVALS_BY_FILE_SQL = f"""
 WITH typed AS ({TYPED_LANDED_LINES_SQL}),
@@ -119,3 +149,20 @@ SELECT coalesce(e.object_key, l.object_key) AS object_key,
             WHEN coalesce(e.events, 0) = 0 THEN 'no_event' ELSE 'no_lines' END AS status
 FROM e FULL OUTER JOIN l ON e.object_key = l.object_key
 """
+
+# DuckDB SQL: revenue of each sales month by the month its exports were uploaded, and its running total.
+MONTHLY_REVENUE_REVISIONS_SQL = f"""
+WITH typed AS ({TYPED_LANDED_LINES_SQL}),
+u AS (SELECT object_key, date_trunc('month', min(event_time)) AS upload_month FROM upload_events GROUP BY 1),
+g AS (
+  SELECT CAST(date_trunc('month', strptime(invoicedate, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M'])) AS TIMESTAMP) AS sales_month,
+         CAST(upload_month AS TIMESTAMP) AS upload_month, count(*) AS lines,
+         sum(CAST(quantity * unitprice AS DECIMAL(18,4))) AS added
+  FROM typed LEFT JOIN u ON u.object_key = typed.source_file
+  WHERE customerid IS NOT NULL AND quantity > 0 AND unitprice > 0 AND NOT isnan(unitprice)
+  GROUP BY 1, 2)
+SELECT sales_month, upload_month, lines, CAST(added AS DOUBLE) AS revenue_added,
+       CAST(sum(added) OVER w AS DOUBLE) AS revenue_so_far,
+       CAST(sum(added) OVER w AS DOUBLE) / nullif(CAST(sum(added) OVER (PARTITION BY sales_month) AS DOUBLE), 0) AS share_of_final
+FROM g WINDOW w AS (PARTITION BY sales_month ORDER BY upload_month NULLS LAST)
+"""

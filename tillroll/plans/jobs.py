@@ -335,6 +335,10 @@ def late_arrivals_by_file(spark: SparkSession, tables_dir: str, days: int = 7) -
     return uploads.late_arrivals_by_file(_typed(spark, tables_dir), upload_events_table(spark, tables_dir), days)
 
 
+def monthly_revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.monthly_revenue_revisions(_typed(spark, tables_dir), upload_events_table(spark, tables_dir))
+
+
 # Ad hoc SQL.
 
 # A statement with one bound parameter: a market's revenue, orders and customers.
