@@ -242,7 +242,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """``docs`` with only the document of smallest id of every class; columns unchanged."""
     classes = near_duplicate_classes(docs, doc_id, text, similarity)
     gone = written(classes.filter("doc_id != class_id").select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, docs[doc_id] == F.col("_gone"), "left_anti")
+    return docs.join(gone, docs[doc_id] == gone["_gone"], "left_anti")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.scratch import share_file
 from tillroll.llm.words import Texts, running_hash, slices, text_bytes
@@ -34,6 +35,9 @@ from tillroll.sources.tables import read_table
 
 MARK = "▁".encode()
 
+# Bytes of text encoded at a time.
+SLICE_BYTES = 2 << 20
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Field numbers and values of a serialised protocol buffer message."""
@@ -216,6 +220,11 @@ class PieceModel:
             ids = np.insert(ids, text_ends, self.library.eos_id())
         return _lists(ids, per_text + end), _lists(spans, per_text + end + 1)
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids stand for."""
+        values, edges = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
+        return pa.array([self.library.decode(values[a:b].tolist()) for a, b in zip(edges, edges[1:])], pa.string())
+
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     edges = np.concatenate([[0], np.cumsum(lengths)])
@@ -228,42 +237,31 @@ def _model(name: str) -> PieceModel:
         return PieceModel(file.read())
 
 
-def encode_text(text: Column, model: str, end: bool = True) -> Column:
-    """A struct of ``ids`` and ``offsets``: piece i covers bytes offsets[i] to offsets[i + 1] of the text."""
-
-    @F.arrow_udf("ids array<int>, offsets array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        parts = []
-        for rows in slices(column, 2 << 20):
-            data, at = text_bytes(column[rows])
-            data = data.tobytes()
-            found = _model(model).encode([data[a:b] for a, b in zip(at, at[1:])], end)
-            parts.append(pa.StructArray.from_arrays(found, ["ids", "offsets"]))
-        return pa.concat_arrays(parts or [pa.StructArray.from_arrays(_model(model).encode([]), ["ids", "offsets"])])
-
-    return encode(text)
-
-
-def decode_ids(ids: Column, model: str) -> Column:
-    """The text that ``ids`` stand for."""
-
-    @F.arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
-        library = _model(model).library
-        ids, edges = column.values.to_numpy(), column.offsets.to_numpy().tolist()
-        texts = [library.decode(ids[a:b].tolist()) for a, b in zip(edges, edges[1:])]
-        return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
-
-    return decode(ids)
-
-
 def encoded_documents(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """Add the columns ``ids``, ``offsets`` and ``decoded``, in place of any of these names."""
+    """Add the columns ``ids``, ``offsets`` and ``decoded``, in place of any of these names.
+
+    Piece i of a text covers its bytes offsets[i] to offsets[i + 1]. Each task has one
+    Python process, which encodes and decodes a slice of text at a time and hands it on.
+    """
     model = share_file(docs.sparkSession, model_path)
-    encoded = docs.withColumn("_pieces", encode_text(F.col(text), model))
-    return encoded.withColumns(
-        {"ids": F.col("_pieces.ids"), "offsets": F.col("_pieces.offsets"), "decoded": decode_ids(F.col("_pieces.ids"), model)}
-    ).drop("_pieces")
+    others = [field for field in docs.schema.fields if field.name not in ("ids", "offsets", "decoded")]
+    names = [field.name for field in others]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(batch.num_columns - 1)
+            for rows in slices(column, SLICE_BYTES):
+                found = _model(model)
+                data, at = text_bytes(column[rows])
+                data = data.tobytes()
+                ids, offsets = found.encode([data[a:b] for a, b in zip(at, at[1:])])
+                kept = [batch.column(i)[rows] for i in range(len(names))]
+                yield pa.record_batch([*kept, ids, offsets, found.decode(ids)], [*names, "ids", "offsets", "decoded"])
+
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("offsets", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    # Numbered, as names may hold dots; the text comes once more at the end, since a replaced column may hold it.
+    columns = [F.col(f"`{name}`").alias(str(i)) for i, name in enumerate([*names, text])]
+    return docs.select(*columns).mapInArrow(encode, T.StructType(others + added))
 
 
 def piece_digests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

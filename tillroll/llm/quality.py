@@ -5,6 +5,10 @@ documents it rejects are estimated on a sample; the rules then run in order of
 rejections per unit of cost, and a document leaves at the first rule it fails.
 The order changes the work, never the verdict, which is that no rule rejects.
 
+:func:`keep_good_documents` needs no counts besides the verdict, so each rule computes its
+own there and a document costs no more than the rules it comes to.
+:func:`judge_documents` returns all counts and applies the rules to them.
+
 Everything here is a Spark expression.
 
 Defined results for odd input: a null or empty text has no words and fails the
@@ -21,7 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import let, words_of
+from tillroll.llm.text import let, word_count, words_of
 from tillroll.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -114,7 +118,18 @@ def measure_text(docs: DataFrame, text: str = "text", into: str = "measures") ->
     )
 
 
-def base_rules(measures: Column) -> list[Rule]:
+def separate_measures(value: Column) -> dict[str, Column]:
+    """The same counts, each as an expression of its own over the text ``value``."""
+    return {
+        "n_words": word_count(value),
+        "word_chars": _removed(value, r"[^\x20\x09-\x0D]+").cast("long"),
+        "n_symbols": _removed(value, SYMBOLS).cast("long"),
+        "n_dup_lines": _repeated_lines(value).cast("long"),
+        "n_repeat_words": let(words_of(value), _words_in_repeated_windows),
+    }
+
+
+def base_rules(measures: Column | dict[str, Column]) -> list[Rule]:
     """Rules that every document must pass: enough words, and not mostly repetition."""
     return [
         Rule("too_short", measures["n_words"] < MIN_WORDS),
@@ -122,7 +137,7 @@ def base_rules(measures: Column) -> list[Rule]:
     ]
 
 
-def content_rules(text: Column, measures: Column) -> list[Rule]:
+def content_rules(text: Column, measures: Column | dict[str, Column]) -> list[Rule]:
     """Rules on what the text consists of.
 
     They aim at text that is mostly markup residue, shouting, digits or copied
@@ -171,7 +186,8 @@ def judge_documents(docs: DataFrame, text: str = "text", into: str = "quality")
     measured = measure_text(docs, text, into)
     value, measures = F.coalesce(F.col(text), F.lit("")), F.col(into)
     base = first_failure(base_rules(measures))
-    ordered = order_rules(measured, content_rules(value, measures))
+    sample = measure_text(docs.select(text).limit(SAMPLE_ROWS), text, into)
+    ordered = order_rules(sample, content_rules(value, measures))
     kept = F.when(base, False).otherwise(~first_failure(ordered))
     return measured.withColumn(
         into, F.struct(f"{into}.*", base.alias("base_failed"), kept.alias("kept"))
@@ -180,8 +196,10 @@ def judge_documents(docs: DataFrame, text: str = "text", into: str = "quality")
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    verdict = "_quality_verdict"
-    return judge_documents(docs, text, verdict).filter(F.col(f"{verdict}.kept")).drop(verdict)
+    value = F.coalesce(F.col(text), F.lit(""))
+    measures = separate_measures(value)
+    ordered = order_rules(docs.select(text), base_rules(measures) + content_rules(value, measures))
+    return docs.filter(~first_failure(ordered))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -223,7 +223,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", win
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated words cut from ``text``; same columns and rows."""
-    return cut_repeats(docs, doc_id, text, window).select(*[F.col(f"`{name}`") for name in docs.columns])
+    found = cut_repeats(docs, doc_id, text, window)
+    return found.toDF(*docs.columns, "words cut from the text").drop("words cut from the text")
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
