@@ -5,6 +5,8 @@ of their number. Every run sends out points of a Poisson process whose rate is i
 weight; each point falls on one of the signature's places, which keeps the earliest
 arrival. A run stops when its next point would come too late for any place. Two
 signatures agree in a place with the probability Jaccard similarity of the documents.
+A shorter signature in which every run weighs the same is added, so that texts are also
+found whose runs agree but not how often each occurs.
 
 Documents with the same words are one text from the start. Signatures are cut into
 bands, and texts that share a band are candidates. They are not compared pair by
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -37,10 +39,10 @@ from tillroll.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 30
 BAND_ROWS = 5
-PLACES = BANDS * BAND_ROWS
-PLAUSIBLE = SIMILARITY - 0.2
+WEIGHTED_BANDS = 30
+PLAIN_BANDS = 15
+BANDS = WEIGHTED_BANDS + PLAIN_BANDS
 _SALT = 0xD1B54A32D192ED03
 
 
@@ -63,7 +65,7 @@ def shingle_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[starts], shingles[starts], np.diff(np.append(starts, len(order)))
 
 
-def signatures(texts: int, text: np.ndarray, keys: np.ndarray, counts: np.ndarray, places: int = PLACES) -> np.ndarray:
+def signatures(texts: int, text: np.ndarray, keys: np.ndarray, counts: np.ndarray, places: int) -> np.ndarray:
     """One row of ``places`` shingle keys per text; zeros for a text without shingles."""
     earliest = np.full(texts * places, np.inf)
     chosen = np.zeros(texts * places, np.uint64)
@@ -87,7 +89,7 @@ def signatures(texts: int, text: np.ndarray, keys: np.ndarray, counts: np.ndarra
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per document of (doc_id, text) with words: a 128-bit key of its words, its bands and a short signature."""
+    """Per document of (doc_id, text) with words: a 128-bit key of its words and its bands."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,35 +103,26 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     continue
                 place = np.arange(len(keys), dtype=np.uint64) - np.repeat(words.first[:-1], np.diff(words.first)).astype(np.uint64)
                 whole = [np.add.reduceat(mix(keys ^ mix(place * np.uint64(_SALT) + np.uint64(i))), words.first[filled]) for i in (1, 2)]
-                found = signatures(len(column), *shingle_keys(column))[filled]
+                text, shingles, counts = shingle_keys(column)
+                found = np.hstack([
+                    signatures(len(column), text, shingles, repeats, bands * BAND_ROWS)
+                    for repeats, bands in ((counts, WEIGHTED_BANDS), (np.ones_like(counts), PLAIN_BANDS))
+                ])[filled]
                 bands = np.zeros((len(filled), BANDS), np.uint64)
                 for i in range(BAND_ROWS):
                     bands = mix(bands * np.uint64(_SALT) + found[:, i::BAND_ROWS])
                 bands = (bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-                short = (mix(found) & np.uint64(255)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[rows].take(pa.array(filled)),
                         pa.array(whole[0].view(np.int64)),
                         pa.array(whole[1].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * BANDS, pa.int32()), pa.array(bands.ravel())),
-                        pa.array([row.tobytes() for row in short], pa.binary()),
                     ],
-                    ["doc_id", "key1", "key2", "bands", "signature"],
+                    ["doc_id", "key1", "key2", "bands"],
                 )
 
-    return docs.mapInArrow(sketch, "doc_id long, key1 long, key2 long, bands array<long>, signature binary")
-
-
-def agreement(a: Column, b: Column) -> Column:
-    """Share of places in which two short signatures agree."""
-
-    @F.arrow_udf("double")
-    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, PLACES) for x in (a, b))
-        return pa.array((left == right).mean(axis=1))
-
-    return agree(a, b)
+    return docs.mapInArrow(sketch, "doc_id long, key1 long, key2 long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -214,20 +207,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     sketches = written(sketch_documents(docs))
     texts = written(
         sketches.groupBy("key1", "key2").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")
+            F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
         )
     )
     buckets = _buckets(texts)
-    short = texts.select("doc_id", "signature")
-    likely = written(
-        buckets.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-        .join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("of_a")), "a")
-        .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("of_b")), "b")
-        .filter(agreement(F.col("of_a"), F.col("of_b")) >= PLAUSIBLE)
-        .select("a", "b")
-    )
-    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    links = written(verified_links(likely, shingle_sets(docs, compared), similarity))
+    with_hub = written(buckets.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
+    compared = with_hub.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = written(verified_links(with_hub, shingle_sets(docs, compared), similarity))
     members = _undecided(buckets, connected_components(links))
     sets = shingle_sets(docs, members.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")))
     pairs = written(pairs_by_difference(members, sets, similarity))
