@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -43,6 +43,8 @@ BAND_ROWS = 5
 WEIGHTED_BANDS = 30
 PLAIN_BANDS = 15
 BANDS = WEIGHTED_BANDS + PLAIN_BANDS
+# Two texts at the limit agree in fewer places of the plain signature about once in ten million.
+PLAUSIBLE = SIMILARITY - 0.3
 _SALT = 0xD1B54A32D192ED03
 
 
@@ -89,7 +91,7 @@ def signatures(texts: int, text: np.ndarray, keys: np.ndarray, counts: np.ndarra
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per document of (doc_id, text) with words: a 128-bit key of its words and its bands."""
+    """Per document of (doc_id, text) with words: a 128-bit key of its words, its bands and a short plain signature."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,17 +114,30 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 for i in range(BAND_ROWS):
                     bands = mix(bands * np.uint64(_SALT) + found[:, i::BAND_ROWS])
                 bands = (bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                short = (mix(found[:, WEIGHTED_BANDS * BAND_ROWS :]) & np.uint64(255)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[rows].take(pa.array(filled)),
                         pa.array(whole[0].view(np.int64)),
                         pa.array(whole[1].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * BANDS, pa.int32()), pa.array(bands.ravel())),
+                        pa.array([row.tobytes() for row in short], pa.binary()),
                     ],
-                    ["doc_id", "key1", "key2", "bands"],
+                    ["doc_id", "key1", "key2", "bands", "signature"],
                 )
 
-    return docs.mapInArrow(sketch, "doc_id long, key1 long, key2 long, bands array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, key1 long, key2 long, bands array<long>, signature binary")
+
+
+def agreement(a: Column, b: Column) -> Column:
+    """Share of places in which two short signatures agree."""
+
+    @F.arrow_udf("double")
+    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
+        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
+        return pa.array((left == right).mean(axis=1) if len(left) else np.zeros(0))
+
+    return agree(a, b)
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -207,11 +222,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     sketches = written(sketch_documents(docs))
     texts = written(
         sketches.groupBy("key1", "key2").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
+            F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")
         )
     )
     buckets = _buckets(texts)
-    with_hub = written(buckets.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
+    short = texts.select("doc_id", "signature")
+    with_hub = written(
+        buckets.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+        .join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("of_a")), "a")
+        .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("of_b")), "b")
+        .filter(agreement(F.col("of_a"), F.col("of_b")) >= similarity - (SIMILARITY - PLAUSIBLE))
+        .select("a", "b")
+    )
     compared = with_hub.select(F.explode(F.array("a", "b")).alias("doc_id"))
     links = written(verified_links(with_hub, shingle_sets(docs, compared), similarity))
     members = _undecided(buckets, connected_components(links))
