@@ -141,3 +141,14 @@ def test_language_of_one_text_is_learned(spark):
     texts = [(prose(i, 20), f"l{i}") for i in range(8) for _ in range(50)]
     model = languages.train_languages(spark.createDataFrame(texts, "text string, lang string"), per_language=5)
     assert list(model.languages) == [f"l{i}" for i in range(8)]
+
+
+def test_labels_of_another_table_train_the_same_model(spark):
+    # "grumbo" stands for an insult in this made-up data; keys repeat, and some have no text or no label.
+    rows = [(i, prose(i % 50, 20) + (" grumbo" if i % 3 == 0 else ""), "en" if i % 2 else None) for i in range(90)]
+    docs = spark.createDataFrame([*rows, *rows[:9], (90, None, "en"), (91, "no label", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(91)] + [(91, None), (92, 1)], "doc_id long, toxic int")
+    apart = toxicity.train_toxicity(docs, labels=labels)
+    joined = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    assert np.array_equal(apart.embeddings, joined.embeddings) and apart.offset == joined.offset
+    assert toxicity.train_toxicity(docs, labels=labels.limit(0)) is None

@@ -36,5 +36,7 @@ def text_places(rows: DataFrame) -> DataFrame:
 
 
 def texts_at(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """One row of ``rows`` for each of a few ``places``; no column may be null."""
-    return rows.withColumn("place", F.xxhash64("text")).join(F.broadcast(places), places.columns).dropDuplicates(places.columns)
+    """One row of ``rows`` for each of a few ``places``, found by the columns they share; none of these may be null."""
+    rows = rows.withColumn("place", F.xxhash64("text"))
+    shared = [name for name in places.columns if name in rows.columns]
+    return rows.join(F.broadcast(places), shared).dropDuplicates(places.columns)
