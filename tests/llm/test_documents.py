@@ -181,6 +181,25 @@ def test_word_model_learns_which_word_follows_which(spark):
     assert rows[60] > rows[61] + 8
 
 
+def test_probabilities_of_all_texts_sum_to_one(spark, monkeypatch):
+    """Texts are paths through the words: their probabilities sum to 1 if the matrix of steps has 1 as its largest eigenvalue."""
+    monkeypatch.setattr(word_model, "FREQUENT", 25)  # so that there are frequent words and others
+    rng = random.Random(8)
+    known = [prose(1, 60).split()[0]] + [f"{a}{b}" for a in "bcdfg" for b in ("ta", "mo", "ri")]
+    weights = [40 / (i + 1) for i in range(len(known))]
+    training = [" ".join(rng.choices(known, weights, k=rng.randint(1, 60))) for _ in range(150)]
+    vocabulary = sorted({w for t in training for w in t.split()}) + ["unseen"]
+    pairs = [(x, y) for x in vocabulary for y in vocabulary]
+    tested = ["", *vocabulary, *map(" ".join, pairs)]
+    scored = word_model.score_texts(documents(spark, training + tested), F.col("doc_id") < len(training))
+    score = {r.doc_id - len(training): r.score for r in scored.filter(F.col("doc_id") >= len(training)).collect()}
+    score = {text: score[i] for i, text in enumerate(tested)}
+    steps = [[10 ** (score[f"{x} {y}"] - score[y]) for y in vocabulary] + [10 ** score[x]] for x in vocabulary]
+    steps.append([1.0] * len(vocabulary) + [10 ** score[""]])
+    # A step from x to y is scaled by the chance of starting with x over that of starting with y, which leaves eigenvalues as they are.
+    assert max(abs(np.linalg.eigvals(np.array(steps)))) == pytest.approx(1, abs=0.001)
+
+
 @pytest.mark.parametrize("odds", [0.5, 40, 2000])
 def test_many_customers_open_as_many_tables_as_one_by_one(odds):
     expected = 1.0

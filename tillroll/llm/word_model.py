@@ -4,16 +4,17 @@ Every word is a restaurant whose customers are the words seen after it. Its pare
 shared by all words that end in the same two bytes (hashed to 255 classes), which tells
 languages and word forms apart where a word is rare; all classes share one root.
 Customers sit at tables by the Chinese restaurant process, and each table is a customer
-of the parent. Tables are sampled by Gibbs sweeps; the probability of a word is its
-average over the last ones. The root knows all training words and one unknown word,
-which takes the mass of new tables.
+of the parent. Tables are sampled by Gibbs sweeps, and probabilities follow from the
+average tables of the last ones. The root knows all training words and one unknown word,
+which takes the mass of new tables. After every word, the probabilities of all words sum to 1.
 
 Neither pairs of words nor restaurants fit one machine. Tasks send packed pair counts to
 shards by hash of the second word, so a shard sees all tables of its words. There, tables
 are sampled with the size of each restaurant estimated from the shard's own share of it.
 The resulting customers and tables of every restaurant are summed in a shuffled table,
-which returns them to the shards that hold the restaurant. A last exchange scores: shards
-sample the tables of their words anew, now given those sums.
+which returns them to the shards that hold the restaurant. A last exchange scores: from the
+same seed, shards repeat the very seating that was summed. A shard is seated in ``PARTS``,
+so that only its packed pairs are in memory at once.
 
 Words that make up at least 1 / ``FREQUENT`` of all tokens, of which there can be only
 that many, would fill a shard. Their pairs are spread over all shards instead, and their
@@ -48,11 +49,14 @@ FREQUENT = 2000
 FREQUENT_PAIRS = 20_000
 BURN_IN = 3
 SAMPLES = 4
+SHARD_TOKENS = 4_000_000
+PARTS = 4
+HELD_PAIRS = 1_500_000
 BLOCK = 12  # a block is this part of the customers seated before it
 SLICE = 4 << 20
 END = np.uint64(0x5D2A9C41E7B3F086)
-PACKED = {"high": np.uint32, "low": np.uint16, "before_high": np.uint32, "before_low": np.uint16, "ending": np.uint8, "texts": np.uint32, "counts": np.uint32}
-ENTRIES = f"shard int, {', '.join(f'{name} binary' for name in PACKED)}, learn binary, slice long, done binary"
+PACKED = {"high": np.uint32, "low": np.uint16, "before_high": np.uint32, "before_low": np.uint16, "ending": np.uint8, "texts_high": np.uint16, "texts": np.uint16, "counts": np.uint32}
+ENTRIES = f"shard int, {', '.join(f'{name} binary' for name in PACKED)}, slice long, done binary"
 SEATED = "home int, shard int, contexts binary, customers binary, tables binary, found array<struct<word: long, context: long, customers: long, tables: long, seen: long>>"
 MEASURES = 4  # tokens, known tokens, sum of log10(count + 1), log10 probability
 
@@ -74,9 +78,12 @@ class FrequentWords(NamedTuple):
 
 
 class FrequentPairs(NamedTuple):
-    """Sorted pair keys, and for each its word's log10(count + 1) and its own log10 probability."""
+    """Sorted pair keys, and for each its word, context, customers, its word's log10(count + 1) and its own log10 probability."""
 
     keys: np.ndarray
+    words: np.ndarray
+    contexts: np.ndarray
+    customers: np.ndarray
     counted: np.ndarray
     scores: np.ndarray
 
@@ -148,95 +155,101 @@ def open_tables(customers: np.ndarray, odds: np.ndarray, rng: np.random.Generato
     return tables
 
 
+def class_chances(customers: np.ndarray, tables: np.ndarray, of_word: np.ndarray, ending: np.ndarray, classes: Classes) -> np.ndarray:
+    """Probability of each word in a class, given its customers and tables there and its tables in all classes."""
+    root = np.where(of_word > 0, of_word - DISCOUNT, STRENGTH + DISCOUNT * classes.words) / (STRENGTH + classes.tables.sum())
+    return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * classes.tables[ending]) * root) / (STRENGTH + classes.customers[ending])
+
+
 def seat_classes(
     customers: np.ndarray, tables: np.ndarray, word: np.ndarray, ending: np.ndarray, classes: Classes, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """One sweep over the tables of each (word, class); also returns the word's probability in the class."""
-    everything = STRENGTH + classes.tables.sum()
+) -> np.ndarray:
+    """One sweep over the tables of each (word, class)."""
     new = STRENGTH + DISCOUNT * classes.tables[ending]
     elsewhere = np.bincount(word, tables)[word] - tables
-    tables = open_tables(customers, new * (elsewhere + DISCOUNT) / everything, rng)
-    of_word = np.bincount(word, tables)[word]
-    root = np.where(of_word > 0, of_word - DISCOUNT, STRENGTH + DISCOUNT * classes.words) / everything
-    return tables, (customers - DISCOUNT * tables + new * root) / (STRENGTH + classes.customers[ending])
+    return open_tables(customers, new * (elsewhere + DISCOUNT) / (STRENGTH + classes.tables.sum()), rng)
 
 
 class Seating(NamedTuple):
-    """Tables of each pair and its word's probability in the class; the (word, class) groups' first pairs and tables."""
+    """Tables of each pair, and sorted (word, class) keys with their customers and tables, all summed over the samples."""
 
     tables: np.ndarray
-    chance: np.ndarray
-    first: np.ndarray
+    keys: np.ndarray
+    class_customers: np.ndarray
     class_tables: np.ndarray
 
 
-def seat_pairs(
-    words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, often: np.ndarray, shards: int, seed: int,
-    classes: Classes | None = None, sizes: np.ndarray | None = None, chances: np.ndarray | None = None,
-) -> Iterator[Seating]:
-    """Gibbs sweeps over the tables of a shard's distinct pairs.
+def seat_pairs(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, often: np.ndarray, shards: int, seed: int) -> Seating:
+    """Gibbs sweeps over the tables of a shard's distinct pairs; equal pairs and seeds give equal tables.
 
-    ``sizes`` are the tables in each pair's context, and ``chances`` the probability in
-    the class of words that are ``often``. Where these and ``classes`` are not known yet,
-    they are estimated: a shard holds all pairs of its other words, and of everything
-    else one part in ``shards``.
+    The sizes of restaurants are estimated: a shard holds all pairs of words that are not
+    ``often``, and of everything else one part in ``shards``.
     """
     rng = np.random.default_rng(seed)
-    _, first, group = np.unique(words << np.uint64(8) | contexts & np.uint64(255), return_index=True, return_inverse=True)
+    keys, first, group = np.unique(words << np.uint64(8) | contexts & np.uint64(255), return_index=True, return_inverse=True)
     _, word = np.unique(words[first], return_inverse=True)
     ending = (contexts[first] & np.uint64(255)).astype(np.int64)
     _, context = np.unique(contexts, return_inverse=True)
-    part = np.where(often[first], 1 / shards, 1.0) if chances is None else np.ones(len(first))
+    part = np.where(often[first], 1 / shards, 1.0)
     tables = np.minimum(counts, 1).astype(float)
-    above = None
-    while True:
-        if above is not None:
-            size = tables + shards * (np.bincount(context, tables)[context] - tables) if sizes is None else sizes
-            tables = open_tables(counts, (STRENGTH + DISCOUNT * size) * chance[group], rng)
+    above = np.ones(len(first))
+    sums = np.zeros(len(words)), np.zeros(len(first)), np.zeros(len(first))
+    for sweep in range(-BURN_IN, SAMPLES):
         customers = np.bincount(group, tables, len(first)) / part
-        started, above = above is not None, np.minimum(customers, 1) if above is None else above
-        known = classes or Classes(*[shards * np.bincount(ending, x * part, CLASSES) for x in (customers, above)], 0)
-        above, chance = seat_classes(customers, above, word, ending, known, rng)
-        if chances is not None:
-            chance = np.where(often[first], chances[first], chance)
-        if started:
-            yield Seating(tables, chance[group], first, above * part)
+        classes = Classes(*[shards * np.bincount(ending, x * part, CLASSES) for x in (customers, above)], 0)
+        chance = class_chances(customers, above, np.bincount(word, above)[word], ending, classes)
+        size = tables + shards * (np.bincount(context, tables)[context] - tables)
+        tables = open_tables(counts, (STRENGTH + DISCOUNT * size) * chance[group], rng)
+        customers = np.bincount(group, tables, len(first))
+        above = seat_classes(customers / part, np.minimum(above, customers / part), word, ending, classes, rng)
+        if sweep >= 0:
+            for total, x in zip(sums, (tables, customers, above)):
+                total += x
+    return Seating(sums[0], keys, sums[1], sums[2])
 
 
 def pair_chances(
-    words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, often: np.ndarray, chances: np.ndarray,
-    customers: np.ndarray, sizes: np.ndarray, classes: Classes, seed: int,
+    words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, seating: Seating, inside: np.ndarray, opened: np.ndarray,
+    classes: Classes, often: np.ndarray, chances: np.ndarray,
 ) -> np.ndarray:
-    """Each pair's probability, averaged over sampled seatings; count 0 means not seen in training."""
-    total = np.zeros(len(words))
-    sweeps = seat_pairs(words, contexts, counts, often, 1, seed, classes, sizes, chances)
-    for sweep, seating in zip(range(BURN_IN + SAMPLES), sweeps):
-        if sweep >= BURN_IN:
-            total += counts - DISCOUNT * seating.tables + (STRENGTH + DISCOUNT * sizes) * seating.chance
-    return total / SAMPLES / (STRENGTH + customers)
+    """Each pair's probability; count 0 means not seen in training, and the seating has the seen pairs in order.
+
+    ``inside`` and ``opened`` are the customers and tables in each pair's context, and
+    ``chances`` the probability in the class of words that are ``often``.
+    """
+    tables = np.zeros(len(words))
+    tables[counts > 0] = seating.tables / SAMPLES
+    at, here = find(seating.keys, words << np.uint64(8) | contexts & np.uint64(255))
+    lower, upper = (np.where(here, x[at], 0) / SAMPLES if len(x) else tables for x in (seating.class_customers, seating.class_tables))
+    known, word = np.unique(seating.keys >> np.uint64(8), return_inverse=True)
+    of_word = np.bincount(word, seating.class_tables, len(known)) / SAMPLES
+    at, here = find(known, words)
+    of_word = np.where(here, of_word[at], 0) if len(known) else tables
+    chance = class_chances(lower, upper, of_word, (contexts & np.uint64(255)).astype(np.int64), classes)
+    chance = np.where(often, chances, chance)
+    return (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened) * chance) / (STRENGTH + inside)
 
 
 def _shard_of(words: np.ndarray, contexts: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
-    """By word; pairs of frequent words are spread by both."""
+    """By word; pairs of frequent words are spread by both. The parts of shard ``i`` are numbered from ``i * PARTS``."""
     keys = np.where(find(frequent, words)[1], pair_keys(words, contexts), mix(words))
-    return (keys % np.uint64(shards)).astype(np.int64)
+    return (keys % np.uint64(shards * PARTS)).astype(np.int64)
 
 
-def _rows(shard: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, counts: np.ndarray, learn: np.ndarray, number: int, done: np.ndarray) -> pa.RecordBatch:
+def _rows(shard: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, counts: np.ndarray, number: int, done: np.ndarray) -> pa.RecordBatch:
     """One row per shard with its entries; the first also carries what is already summed."""
     order = np.argsort(shard, kind="stable")
     used, edges = np.unique(shard[order], return_index=True)
     used = used if len(used) else np.zeros(1, np.int64)
     edges = np.append(edges, len(order)) if len(edges) else np.zeros(2, np.int64)
     words, contexts = words[order], contexts[order]
-    columns = [words >> np.uint64(16), words, contexts >> np.uint64(24), contexts >> np.uint64(8), contexts, texts[order], counts[order]]
+    columns = [words >> np.uint64(16), words, contexts >> np.uint64(24), contexts >> np.uint64(8), contexts, texts[order] >> 16, texts[order], counts[order]]
     columns = [x.astype(kind) for x, kind in zip(columns, PACKED.values())]
     packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in columns]
     sums = [done.tobytes()] + [b""] * (len(used) - 1)
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *packed, pa.array([learn.tobytes()] * len(used), pa.binary()),
-         pa.array([number] * len(used), pa.int64()), pa.array(sums, pa.binary())],
-        ["shard", *PACKED, "learn", "slice", "done"],
+        [pa.array(used, pa.int32()), *packed, pa.array([number] * len(used), pa.int64()), pa.array(sums, pa.binary())],
+        ["shard", *PACKED, "slice", "done"],
     )
 
 
@@ -276,44 +289,64 @@ def find_frequent(texts: DataFrame) -> tuple[int, np.ndarray]:
 def seat_words(docs: DataFrame, tokens: int, frequent: np.ndarray, shards: int) -> DataFrame:
     """Per shard, the customers and tables that its pairs add to each context, and sums over classes and frequent words."""
 
+    def packed_pairs(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        words, contexts, counts = map(np.concatenate, zip(*held))
+        order, starts = _distinct(words, contexts)
+        counts = _sums(counts[order], starts)
+        words, contexts = words[order[starts]], contexts[order[starts]]
+        return _rows(_shard_of(words, contexts, frequent, shards) // PARTS, words, contexts, np.zeros(len(words), np.int64), counts, 0, np.zeros(0))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
             for rows in slices(batch.column("text"), SLICE):
                 words, contexts, text = tokens_of(batch.column("text")[rows])
                 order, starts = _distinct(words, contexts)
                 counts = _sums(learn[rows][text[order]], starts)
-                words, contexts = words[order[starts]], contexts[order[starts]]
-                yield _rows(_shard_of(words, contexts, frequent, shards), words, contexts, np.zeros(len(words)), counts, np.zeros(0), 0, np.zeros(0))
-
-    def seat(shard: pa.Table) -> pa.Table:
-        number = shard["shard"][0].as_py()
-        words, contexts = _pairs(shard)
+                held.append((words[order[starts]], contexts[order[starts]], counts))
+                if sum(len(x[0]) for x in held) >= HELD_PAIRS:
+                    yield packed_pairs(held)
+                    held = []
+        if held:
+            yield packed_pairs(held)
+
+    def seat_part(number: int, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], list[tuple]]:
+        """The part's contexts with their customers and tables, and what it found about classes and frequent words."""
         order, starts = _distinct(words, contexts)
-        counts = _sums(_joined(shard, "counts", np.uint32).astype(np.int64)[order], starts)
+        counts = _sums(counts[order], starts)
         words, contexts = words[order[starts]], contexts[order[starts]]
         seen = np.flatnonzero(counts)
-        tables, found = np.zeros(len(words)), []
-        if len(seen):
-            w, c, n = words[seen], contexts[seen], counts[seen]
-            often = find(frequent, w)[1]
-            for _, seating in zip(range(BURN_IN), seat_pairs(w, c, n, often, shards, number)):
-                pass
-            tables[seen] = seating.tables
-            ending = (c & np.uint64(255)).astype(np.int64)
-            rare = seating.first[~often[seating.first]]
-            upper = np.bincount(ending[rare], seating.class_tables[~often[seating.first]], CLASSES)
-            lower = np.bincount(ending[~often], seating.tables[~often], CLASSES)
-            size = np.zeros(CLASSES)
-            size[0] = len(np.unique(w[~often]))
-            found += zip([-1] * CLASSES, range(CLASSES), lower, upper, size)
-            order, starts = _distinct(w[often], ending[often])
-            at = order[starts]
-            found += zip(w[often][at], ending[often][at], _sums(seating.tables[often][order], starts), np.zeros(len(at)), _sums(n[often][order], starts))
-            hot = often & (n * FREQUENT_PAIRS >= tokens)
-            found += zip(w[hot], c[hot], n[hot], seating.tables[hot], n[hot])
+        w, c, n = words[seen], contexts[seen], counts[seen]
+        often = find(frequent, w)[1]
+        seating = seat_pairs(w, c, n, often, shards * PARTS, number)
+        tables = np.zeros(len(words))
+        tables[seen] = seating.tables
+        rare = ~find(frequent, seating.keys >> np.uint64(8))[1]
+        ending = (seating.keys[rare] & np.uint64(255)).astype(np.int64)
+        lower, upper = (np.bincount(ending, x[rare], CLASSES) for x in (seating.class_customers, seating.class_tables))
+        size = np.zeros(CLASSES)
+        size[0] = len(np.unique(w[~often]))
+        found = list(zip([-1] * CLASSES, range(CLASSES), lower, upper, size))
+        ending = (c[often] & np.uint64(255)).astype(np.int64)
+        order, starts = _distinct(w[often], ending)
+        at = order[starts]
+        found += zip(w[often][at], ending[at], _sums(seating.tables[often][order], starts), np.zeros(len(at)), _sums(n[often][order], starts))
+        hot = often & (n * FREQUENT_PAIRS >= tokens)
+        found += zip(w[hot], c[hot], n[hot], seating.tables[hot], n[hot])
         context, at = np.unique(contexts, return_inverse=True)
-        sums = [np.bincount(at, x, len(context)).astype(np.uint32) for x in (counts, tables)]
+        return [context, *(np.bincount(at, x, len(context)).astype(np.uint32) for x in (counts, tables))], found
+
+    def seat(shard: pa.Table) -> pa.Table:
+        number = shard["shard"][0].as_py()
+        words, contexts = _pairs(shard)
+        counts = _joined(shard, "counts", np.uint32).astype(np.int64)
+        part = _shard_of(words, contexts, frequent, shards) % PARTS
+        parts = [seat_part(number * PARTS + i, words[part == i], contexts[part == i], counts[part == i]) for i in range(PARTS)]
+        every = np.concatenate([sums[0] for sums, _ in parts])
+        context, at = np.unique(every, return_inverse=True)
+        sums = [np.bincount(at, np.concatenate([x[i] for x, _ in parts]), len(context)).astype(np.uint32) for i in (1, 2)]
+        found = [x for _, part_found in parts for x in part_found]
         home = (mix(context) % np.uint64(shards)).astype(np.int64)
         order = np.argsort(home, kind="stable")
         used, edges = np.unique(home[order], return_index=True)
@@ -322,14 +355,14 @@ def seat_words(docs: DataFrame, tokens: int, frequent: np.ndarray, shards: int)
         names = ("word", "context", "customers", "tables", "seen")
         structs = [[dict(zip(names, map(int, x))) for x in found]] + [[]] * (len(used) - 1)
         kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
-        return pa.table([pa.array(used, pa.int32()), pa.array([number] * len(used), pa.int32()), *packed, pa.array(structs, kind)],
+        return pa.table([pa.array(used, pa.int32()), pa.array([number] * len(used), pa.int32()), *packed, pa.array(structs[:len(used)], kind)],
                         ["home", "shard", "contexts", "customers", "tables", "found"])
 
     return docs.select("text", "learn").mapInArrow(count, ENTRIES).groupBy("shard").applyInArrow(seat, SEATED)
 
 
 def context_sizes(seated: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Customers and tables of a few contexts, given by sorted keys."""
+    """Customers and mean tables of a few contexts, given by sorted keys."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -341,7 +374,7 @@ def context_sizes(seated: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, np
         return np.zeros(0), np.zeros(0)
     picked = seated.select("contexts", "customers", "tables").mapInArrow(pick, "at long, customers long, tables long")
     sums = picked.groupBy("at").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).orderBy("at").toPandas()
-    return sums["customers"].to_numpy(float), sums["tables"].to_numpy(float)
+    return sums["customers"].to_numpy(float), sums["tables"].to_numpy(float) / SAMPLES
 
 
 def train_words(seated: DataFrame, frequent: np.ndarray) -> tuple[Classes, FrequentWords, FrequentPairs]:
@@ -353,21 +386,22 @@ def train_words(seated: DataFrame, frequent: np.ndarray) -> tuple[Classes, Frequ
     of_word = found[(found["word"] >= 0) & (found["context"] < CLASSES)]
     row = np.searchsorted(frequent, of_word["word"].to_numpy().view(np.uint64))
     customers, seen = np.zeros((len(frequent), CLASSES)), np.bincount(row, of_word["seen"], len(frequent))
-    customers[row, of_word["context"]] = of_word["customers"]
+    customers[row, of_word["context"]] = of_word["customers"] / SAMPLES
     word, ending = (x.ravel() for x in np.indices(customers.shape))
-    tables, chances = np.minimum(customers, 1).ravel(), np.zeros(customers.size)
+    tables, mean = np.minimum(customers, 1).ravel(), np.zeros(customers.size)
     rng = np.random.default_rng(0)
 
-    def classes() -> Classes:
+    def classes(tables: np.ndarray) -> Classes:
         return Classes(
-            rare["customers"].to_numpy(float) + customers.sum(axis=0),
-            rare["tables"].to_numpy(float) + np.bincount(ending, tables, CLASSES),
+            rare["customers"].to_numpy(float) / SAMPLES + customers.sum(axis=0),
+            rare["tables"].to_numpy(float) / SAMPLES + np.bincount(ending, tables, CLASSES),
             float(rare["seen"].sum() + len(frequent)),
         )
 
     for sweep in range(BURN_IN + SAMPLES if len(frequent) else 0):
-        tables, chance = seat_classes(customers.ravel(), tables, word, ending, classes(), rng)
-        chances += chance / SAMPLES if sweep >= BURN_IN else 0
+        tables = seat_classes(customers.ravel(), tables, word, ending, classes(tables), rng)
+        mean += tables / SAMPLES if sweep >= BURN_IN else 0
+    chances = class_chances(customers.ravel(), mean, np.bincount(word, mean, len(frequent))[word], ending, classes(mean))
     words = FrequentWords(frequent, np.log10(seen + 1), chances.reshape(customers.shape))
 
     hot = found[found["context"] >= CLASSES]
@@ -376,10 +410,11 @@ def train_words(seated: DataFrame, frequent: np.ndarray) -> tuple[Classes, Frequ
     inside, opened = (x[at] for x in context_sizes(seated, wanted))
     row = np.searchsorted(frequent, key)
     chance = words.chances[row, (context & np.uint64(255)).astype(np.int64)]
-    score = (hot["customers"] - DISCOUNT * hot["tables"]).to_numpy() + (STRENGTH + DISCOUNT * opened) * chance
+    score = (hot["customers"] - DISCOUNT / SAMPLES * hot["tables"]).to_numpy() + (STRENGTH + DISCOUNT * opened) * chance
     keys = pair_keys(key, context)
     order = np.argsort(keys)
-    return classes(), words, FrequentPairs(keys[order], words.counted[row][order], np.log10(score / (STRENGTH + inside))[order])
+    known = [x[order] for x in (keys, key, context, hot["customers"].to_numpy())]
+    return classes(mean), words, FrequentPairs(*known, words.counted[row][order], np.log10(score / (STRENGTH + inside))[order])
 
 
 def context_totals(seated: DataFrame) -> DataFrame:
@@ -387,14 +422,14 @@ def context_totals(seated: DataFrame) -> DataFrame:
 
     def total(rows: pa.Table) -> pa.Table:
         contexts, at = np.unique(_joined(rows, "contexts", np.uint64), return_inverse=True)
-        sums = [np.bincount(at, _joined(rows, x, np.uint32), len(contexts)).astype(np.uint32)[at] for x in ("customers", "tables")]
+        sums = [np.bincount(at, _joined(rows, x, np.uint32), len(contexts)).astype(np.float32)[at] for x in ("customers", "tables")]
         edges = np.cumsum([0, *(len(x) // 8 for x in rows["contexts"].to_pylist())])
         packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in sums]
         return pa.table([rows["shard"], rows["contexts"], *packed], ["shard", "done", "counts", "texts"])
 
     totals = seated.groupBy("home").applyInArrow(total, "shard int, done binary, counts binary, texts binary")
-    empty = [F.lit(None).cast("binary").alias(x) for x in list(PACKED)[:5]]
-    return totals.select("shard", *empty, "texts", "counts", F.lit(None).cast("binary").alias("learn"), F.lit(None).cast("long").alias("slice"), "done")
+    empty = [F.lit(None).cast("binary").alias(x) for x in list(PACKED)[:6]]
+    return totals.select("shard", *empty, "texts", "counts", F.lit(None).cast("long").alias("slice"), "done")
 
 
 def score_words(docs: DataFrame, totals: DataFrame, classes: Classes, frequent: FrequentWords, hot: FrequentPairs, shards: int) -> DataFrame:
@@ -418,44 +453,65 @@ def score_words(docs: DataFrame, totals: DataFrame, classes: Classes, frequent:
                 order, starts = _distinct(words, contexts, text)
                 new = order[starts]
                 words, contexts, text = words[new], contexts[new], text[new]
-                learn = part.column("learn").to_numpy(zero_copy_only=False).astype(np.uint8)
-                yield _rows(_shard_of(words, contexts, frequent.keys, shards), words, contexts, text, np.diff(np.append(starts, len(order))), learn, number, done)
+                learn = part.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
+                text = 2 * text + learn[text]
+                yield _rows(_shard_of(words, contexts, frequent.keys, shards) // PARTS, words, contexts, text, np.diff(np.append(starts, len(order))), number, done)
+
+    def score_part(
+        number: int, words: np.ndarray, contexts: np.ndarray, learn: np.ndarray, counts: np.ndarray, sizes: list[np.ndarray]
+    ) -> np.ndarray:
+        """For each entry of a part: whether its word is known, log10(count + 1) and log10 probability, times its count."""
+        mine = np.flatnonzero(_shard_of(hot.words, hot.contexts, frequent.keys, shards) == number)
+        entries = len(words)
+        words, contexts = np.concatenate([words, hot.words[mine]]), np.concatenate([contexts, hot.contexts[mine]])
+        customers = np.concatenate([counts * learn, hot.customers[mine]])
+        order, starts = _distinct(words, contexts)
+        customers = _sums(customers[order], starts)
+        words, contexts = words[order[starts]], contexts[order[starts]]
+        at = np.searchsorted(sizes[0], contexts)
+        inside, opened = sizes[1][at].astype(float), sizes[2][at] / SAMPLES
+        known, often = find(frequent.keys, words)
+        chances = np.zeros(len(words))
+        chances[often] = frequent.chances[known[often], (contexts[often] & np.uint64(255)).astype(np.int64)]
+        seen = customers > 0
+        seating = seat_pairs(words[seen], contexts[seen], customers[seen], often[seen], shards * PARTS, number)
+        chance = pair_chances(words, contexts, customers, seating, inside, opened, classes, often, chances)
+        _, word = np.unique(words, return_inverse=True)
+        counted = np.log10(np.bincount(word, customers)[word] + 1)
+        counted[often] = frequent.counted[known[often]]
+        pair = np.empty(len(order), np.int64)
+        pair[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+        pair = pair[:entries]
+        return np.column_stack([counts * x[pair] for x in (counted > 0, counted, np.log10(chance))])
 
     def score(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
-        sizes = shard.filter(pc.is_null(shard["slice"]))
+        totals = shard.filter(pc.is_null(shard["slice"]))
         shard = shard.filter(pc.is_valid(shard["slice"]))
+        keys, at = np.unique(_joined(totals, "done", np.uint64), return_index=True)
+        sizes = [keys, *(_joined(totals, x, np.float32)[at] for x in ("counts", "texts"))]
         counts = _joined(shard, "counts", np.uint32).astype(np.int64)
-        lengths = [len(x) // 4 for x in shard["texts"].to_pylist()]
-        learns = [np.frombuffer(x, np.uint8) for x in shard["learn"].to_pylist()]
-        base = np.cumsum([0, *map(len, learns)])
-        row = _joined(shard, "texts", np.uint32) + np.repeat(base[:-1], lengths)
-        sums = np.zeros((base[-1], MEASURES - 1))
-        if len(row):
-            words, contexts = _pairs(shard)
-            order, starts = _distinct(words, contexts)
-            row, counts = row[order], counts[order]
-            words, contexts = words[order[starts]], contexts[order[starts]]
-            customers = _sums(counts * np.concatenate(learns)[row], starts)
-            keys = _joined(sizes, "done", np.uint64)
-            by_key = np.argsort(keys)
-            at = by_key[np.searchsorted(keys, contexts, sorter=by_key)]
-            inside, opened = (_joined(sizes, x, np.uint32)[at].astype(float) for x in ("counts", "texts"))
-            known, often = find(frequent.keys, words)
-            chances = np.zeros(len(words))
-            chances[often] = frequent.chances[known[often], (contexts[often] & np.uint64(255)).astype(np.int64)]
-            chance = pair_chances(words, contexts, customers, often, chances, inside, opened, classes, number)
-            _, word = np.unique(words, return_inverse=True)
-            counted = np.log10(np.bincount(word, customers)[word] + 1)
-            counted[often] = frequent.counted[known[often]]
-            pair = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
-            sums = np.column_stack([np.bincount(row, counts * x[pair], base[-1]) for x in (counted > 0, counted, np.log10(chance))])
-        parts = [sums[a:b].tobytes() for a, b in zip(base, base[1:])]
-        return pa.table({"slice": shard["slice"], "sums": pa.array(parts, pa.binary()), "done": shard["done"]})
+        text = _joined(shard, "texts_high", np.uint16).astype(np.int64) << 16 | _joined(shard, "texts", np.uint16)
+        lengths = np.array([len(x) // 4 for x in shard["counts"].to_pylist()], np.int64)
+        words, contexts = _pairs(shard)
+        part = _shard_of(words, contexts, frequent.keys, shards) % PARTS
+        found = np.zeros((len(words), MEASURES - 1))
+        for i in range(PARTS):
+            of = np.flatnonzero(part == i)
+            if len(of):
+                found[of] = score_part(number * PARTS + i, words[of], contexts[of], text[of] & 1, counts[of], sizes)
+        sums, edges = [], np.cumsum(np.append(0, lengths))
+        for a, b in zip(edges, edges[1:]):
+            texts, at = np.unique(text[a:b] >> 1, return_inverse=True)
+            sums.append(np.column_stack([texts, *(np.bincount(at, x, len(texts)) for x in found[a:b].T)]).tobytes())
+        return pa.table({"slice": shard["slice"], "sums": pa.array(sums, pa.binary()), "done": shard["done"]})
 
     def add_up(part: pa.Table) -> pa.Table:
         done = np.frombuffer(b"".join(part["done"].to_pylist()), np.float64).reshape(-1, MEASURES + 1)
-        sums = sum(np.frombuffer(x, np.float64).reshape(-1, MEASURES - 1) for x in part["sums"].to_pylist())
+        sums = np.zeros((len(done), MEASURES - 1))
+        for x in part["sums"].to_pylist():
+            found = np.frombuffer(x, np.float64).reshape(-1, MEASURES)
+            sums[found[:, 0].astype(np.int64)] += found[:, 1:]
         return pa.table({
             "doc_id": done[:, 0].copy().view(np.int64), "tokens": done[:, 1].astype(np.int64),
             "known": (done[:, 2] + sums[:, 0]).astype(np.int64), "counted": done[:, 3] + sums[:, 1], "score": done[:, 4] + sums[:, 2],
@@ -474,7 +530,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     tokens, often = find_frequent(docs.filter("learn").select("text"))
-    shards = max(docs.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(tokens // SHARD_TOKENS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     seated = written(seat_words(docs, tokens, often, shards))
     classes, frequent, hot = train_words(seated, often)
     total = float(np.log10(tokens + classes.words + 1))
