@@ -14,7 +14,7 @@ are sampled with the size of each restaurant estimated from the shard's own shar
 The resulting customers and tables of every restaurant are summed in a shuffled table,
 which returns them to the shards that hold the restaurant. A last exchange scores: from the
 same seed, shards repeat the very seating that was summed. A shard is seated in ``PARTS``,
-so that only its packed pairs are in memory at once.
+and only the pairs of one are unpacked at a time.
 
 Words that make up at least 1 / ``FREQUENT`` of all tokens, of which there can be only
 that many, would fill a shard. Their pairs are spread over all shards instead, and their
@@ -50,15 +50,16 @@ FREQUENT_PAIRS = 20_000
 BURN_IN = 3
 SAMPLES = 4
 SHARD_TOKENS = 4_000_000
-PARTS = 4
+PARTS = 8
 HELD_PAIRS = 1_500_000
 BLOCK = 12  # a block is this part of the customers seated before it
 SLICE = 4 << 20
 END = np.uint64(0x5D2A9C41E7B3F086)
 PACKED = {"high": np.uint32, "low": np.uint16, "before_high": np.uint32, "before_low": np.uint16, "ending": np.uint8, "texts_high": np.uint16, "texts": np.uint16, "counts": np.uint32}
-ENTRIES = f"shard int, {', '.join(f'{name} binary' for name in PACKED)}, slice long, done binary"
+ENTRIES = f"shard int, part int, {', '.join(f'{name} binary' for name in PACKED)}, slice long, done binary"
 SEATED = "home int, shard int, contexts binary, customers binary, tables binary, found array<struct<word: long, context: long, customers: long, tables: long, seen: long>>"
 MEASURES = 4  # tokens, known tokens, sum of log10(count + 1), log10 probability
+TEXT_SUMS = np.dtype([("text", np.uint32), ("sums", np.float32, MEASURES - 1)])
 
 
 class Classes(NamedTuple):
@@ -237,7 +238,7 @@ def _shard_of(words: np.ndarray, contexts: np.ndarray, frequent: np.ndarray, sha
 
 
 def _rows(shard: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, counts: np.ndarray, number: int, done: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with its entries; the first also carries what is already summed."""
+    """One row per part of a shard with its entries; the first also carries what is already summed."""
     order = np.argsort(shard, kind="stable")
     used, edges = np.unique(shard[order], return_index=True)
     used = used if len(used) else np.zeros(1, np.int64)
@@ -248,8 +249,8 @@ def _rows(shard: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.
     packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in columns]
     sums = [done.tobytes()] + [b""] * (len(used) - 1)
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *packed, pa.array([number] * len(used), pa.int64()), pa.array(sums, pa.binary())],
-        ["shard", *PACKED, "slice", "done"],
+        [pa.array(used // PARTS, pa.int32()), pa.array(used % PARTS, pa.int32()), *packed, pa.array([number] * len(used), pa.int64()), pa.array(sums, pa.binary())],
+        ["shard", "part", *PACKED, "slice", "done"],
     )
 
 
@@ -262,6 +263,16 @@ def _pairs(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return high << np.uint64(16) | low, before_high << np.uint64(24) | before_low << np.uint64(8) | ending
 
 
+def _by_text(rows: np.ndarray) -> np.ndarray:
+    """Sums of rows with the same text, whose number is the first column."""
+    texts, at = np.unique(rows[:, 0], return_inverse=True)
+    return np.column_stack([texts, *(np.bincount(at, x, len(texts)) for x in rows[:, 1:].T)])
+
+
+def _part(shard: pa.Table, number: int) -> pa.Table:
+    return shard.filter(pc.equal(shard["part"], number))
+
+
 def find_frequent(texts: DataFrame) -> tuple[int, np.ndarray]:
     """Number of tokens, and sorted keys of the words that make up a large part of them.
 
@@ -294,7 +305,7 @@ def seat_words(docs: DataFrame, tokens: int, frequent: np.ndarray, shards: int)
         order, starts = _distinct(words, contexts)
         counts = _sums(counts[order], starts)
         words, contexts = words[order[starts]], contexts[order[starts]]
-        return _rows(_shard_of(words, contexts, frequent, shards) // PARTS, words, contexts, np.zeros(len(words), np.int64), counts, 0, np.zeros(0))
+        return _rows(_shard_of(words, contexts, frequent, shards), words, contexts, np.zeros(len(words), np.int64), counts, 0, np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -311,8 +322,10 @@ def seat_words(docs: DataFrame, tokens: int, frequent: np.ndarray, shards: int)
         if held:
             yield packed_pairs(held)
 
-    def seat_part(number: int, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], list[tuple]]:
+    def seat_part(number: int, part: pa.Table) -> tuple[list[np.ndarray], list[tuple]]:
         """The part's contexts with their customers and tables, and what it found about classes and frequent words."""
+        words, contexts = _pairs(part)
+        counts = _joined(part, "counts", np.uint32).astype(np.int64)
         order, starts = _distinct(words, contexts)
         counts = _sums(counts[order], starts)
         words, contexts = words[order[starts]], contexts[order[starts]]
@@ -339,10 +352,7 @@ def seat_words(docs: DataFrame, tokens: int, frequent: np.ndarray, shards: int)
 
     def seat(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
-        words, contexts = _pairs(shard)
-        counts = _joined(shard, "counts", np.uint32).astype(np.int64)
-        part = _shard_of(words, contexts, frequent, shards) % PARTS
-        parts = [seat_part(number * PARTS + i, words[part == i], contexts[part == i], counts[part == i]) for i in range(PARTS)]
+        parts = [seat_part(number * PARTS + i, _part(shard, i)) for i in range(PARTS)]
         every = np.concatenate([sums[0] for sums, _ in parts])
         context, at = np.unique(every, return_inverse=True)
         sums = [np.bincount(at, np.concatenate([x[i] for x, _ in parts]), len(context)).astype(np.uint32) for i in (1, 2)]
@@ -429,7 +439,7 @@ def context_totals(seated: DataFrame) -> DataFrame:
 
     totals = seated.groupBy("home").applyInArrow(total, "shard int, done binary, counts binary, texts binary")
     empty = [F.lit(None).cast("binary").alias(x) for x in list(PACKED)[:6]]
-    return totals.select("shard", *empty, "texts", "counts", F.lit(None).cast("long").alias("slice"), "done")
+    return totals.select("shard", F.lit(None).cast("int").alias("part"), *empty, "texts", "counts", F.lit(None).cast("long").alias("slice"), "done")
 
 
 def score_words(docs: DataFrame, totals: DataFrame, classes: Classes, frequent: FrequentWords, hot: FrequentPairs, shards: int) -> DataFrame:
@@ -455,7 +465,7 @@ def score_words(docs: DataFrame, totals: DataFrame, classes: Classes, frequent:
                 words, contexts, text = words[new], contexts[new], text[new]
                 learn = part.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
                 text = 2 * text + learn[text]
-                yield _rows(_shard_of(words, contexts, frequent.keys, shards) // PARTS, words, contexts, text, np.diff(np.append(starts, len(order))), number, done)
+                yield _rows(_shard_of(words, contexts, frequent.keys, shards), words, contexts, text, np.diff(np.append(starts, len(order))), number, done)
 
     def score_part(
         number: int, words: np.ndarray, contexts: np.ndarray, learn: np.ndarray, counts: np.ndarray, sizes: list[np.ndarray]
@@ -487,31 +497,38 @@ def score_words(docs: DataFrame, totals: DataFrame, classes: Classes, frequent:
     def score(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
         totals = shard.filter(pc.is_null(shard["slice"]))
-        shard = shard.filter(pc.is_valid(shard["slice"]))
         keys, at = np.unique(_joined(totals, "done", np.uint64), return_index=True)
         sizes = [keys, *(_joined(totals, x, np.float32)[at] for x in ("counts", "texts"))]
-        counts = _joined(shard, "counts", np.uint32).astype(np.int64)
-        text = _joined(shard, "texts_high", np.uint16).astype(np.int64) << 16 | _joined(shard, "texts", np.uint16)
-        lengths = np.array([len(x) // 4 for x in shard["counts"].to_pylist()], np.int64)
-        words, contexts = _pairs(shard)
-        part = _shard_of(words, contexts, frequent.keys, shards) % PARTS
-        found = np.zeros((len(words), MEASURES - 1))
+        found: dict[int, np.ndarray] = {}
         for i in range(PARTS):
-            of = np.flatnonzero(part == i)
-            if len(of):
-                found[of] = score_part(number * PARTS + i, words[of], contexts[of], text[of] & 1, counts[of], sizes)
-        sums, edges = [], np.cumsum(np.append(0, lengths))
-        for a, b in zip(edges, edges[1:]):
-            texts, at = np.unique(text[a:b] >> 1, return_inverse=True)
-            sums.append(np.column_stack([texts, *(np.bincount(at, x, len(texts)) for x in found[a:b].T)]).tobytes())
-        return pa.table({"slice": shard["slice"], "sums": pa.array(sums, pa.binary()), "done": shard["done"]})
+            part = _part(shard, i)
+            edges = np.cumsum([0, *(len(x) // 4 for x in part["counts"].to_pylist())])
+            if not edges[-1]:
+                continue
+            counts = _joined(part, "counts", np.uint32).astype(np.int64)
+            text = _joined(part, "texts_high", np.uint16).astype(np.int64) << 16 | _joined(part, "texts", np.uint16)
+            sums = score_part(number * PARTS + i, *_pairs(part), text & 1, counts, sizes)
+            for name, a, b in zip(part["slice"].to_pylist(), edges, edges[1:]):
+                rows = np.column_stack([text[a:b] >> 1, sums[a:b]])
+                found[name] = _by_text(np.concatenate([found[name], rows]) if name in found else rows)
+        packed = []
+        for sums in found.values():
+            rows = np.empty(len(sums), TEXT_SUMS)
+            rows["text"], rows["sums"] = sums[:, 0], sums[:, 1:]
+            packed.append(rows.tobytes())
+        first = shard.select(["slice", "done"]).filter(pc.and_(pc.is_valid(shard["slice"]), pc.greater(pc.binary_length(shard["done"]), 0)))
+        return pa.table({
+            "slice": pa.array([*found, *first["slice"].to_pylist()], pa.int64()),
+            "sums": pa.array(packed + [b""] * len(first), pa.binary()),
+            "done": pa.array([b""] * len(packed) + first["done"].to_pylist(), pa.binary()),
+        })
 
     def add_up(part: pa.Table) -> pa.Table:
         done = np.frombuffer(b"".join(part["done"].to_pylist()), np.float64).reshape(-1, MEASURES + 1)
         sums = np.zeros((len(done), MEASURES - 1))
         for x in part["sums"].to_pylist():
-            found = np.frombuffer(x, np.float64).reshape(-1, MEASURES)
-            sums[found[:, 0].astype(np.int64)] += found[:, 1:]
+            found = np.frombuffer(x, TEXT_SUMS)
+            sums[found["text"]] += found["sums"]
         return pa.table({
             "doc_id": done[:, 0].copy().view(np.int64), "tokens": done[:, 1].astype(np.int64),
             "known": (done[:, 2] + sums[:, 0]).astype(np.int64), "counted": done[:, 3] + sums[:, 1], "score": done[:, 4] + sums[:, 2],
