@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -65,6 +66,16 @@ def test_chats_read_back(spark):
     assert chat.chat_digests(table.limit(0), tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_long_chats_are_encoded_in_bounded_parts():
+    # Chat turns made up for the test; conversation 7 alone exceeds what is encoded at a time.
+    turns = [[{"role": "user", "text": "a" * (chat.ENCODED_BYTES if i == 7 else 9_000)}, {"role": "assistant", "text": "é" * 500}] for i in range(200)]
+    column = pa.array([[], *turns, []])[1:]
+    parts = list(chat.conversation_ranges(column))
+    assert [i for part in parts for i in range(part.start, part.stop)] == list(range(201))
+    sizes = [sum(len(t["text"].encode()) for c in column[part].to_pylist() for t in c) for part in parts]
+    assert sorted(sizes)[-1] == chat.ENCODED_BYTES + 1000 and sorted(sizes)[-2] <= chat.ENCODED_BYTES
+
+
 def _escaped(text):
     return re.sub(r"<(\\*)\|", r"<\1\\|", text)
 

@@ -15,19 +15,28 @@ meet in one task; the number of conversations is not limited.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, processors
 
 from tillroll.llm.scratch import share_file
+from tillroll.llm.words import ranges
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
+# Text encoded at a time: the encoder's tokens take about a hundred times its memory.
+ENCODED_BYTES = 1 << 19
+RENDERED = pa.struct([
+    ("text", pa.string()), ("ids", pa.list_(pa.int32())), ("in_loss", pa.list_(pa.bool_())),
+    ("loss_spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))),
+])
 TURN = r"(?s)<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>"
 
 
@@ -64,6 +73,34 @@ def joined_spans(begins: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
     return [{"begin": int(b), "end": int(e)} for b, e in zip(begins[first], np.maximum.reduceat(ends, first))]
 
 
+def conversation_ranges(column: pa.ListArray) -> Iterator[slice]:
+    """Ranges of conversations with a bounded amount of text each."""
+    sizes = pc.binary_length(column.values.field("text")).to_numpy(zero_copy_only=False)
+    return ranges(np.concatenate([[0], np.cumsum(sizes)])[column.offsets.to_numpy()], ENCODED_BYTES)
+
+
+def render_chats(conversations: list[list[dict[str, str]]], tokenizer: Tokenizer, learned_role: str) -> pa.Array:
+    """Each conversation, given as its turns, as text, token ids, loss mask and character ranges under it."""
+    texts, learned = [], []
+    for turns in conversations:
+        parts, spans, at = [], [], 0
+        for row in turns:
+            head = f"{START}{row['role']}{SEPARATOR}"
+            begin = at + len(head)
+            at = begin + len(row["text"]) + len(END)
+            if row["role"] == learned_role:
+                spans.append((begin, begin + len(row["text"])))
+            parts += [head, row["text"], END]
+        texts.append("".join(parts))
+        learned.append(np.array(spans, np.int64).reshape(-1, 2))
+    rows = []
+    for text, spans, tokens in zip(texts, learned, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        begins, ends = np.array(tokens.offsets, np.int64).reshape(-1, 2).T
+        inside = spans_inside(begins, ends, spans)
+        rows.append({"text": text, "ids": tokens.ids, "in_loss": inside.tolist(), "loss_spans": joined_spans(begins[inside], ends[inside])})
+    return pa.array(rows, RENDERED)
+
+
 def format_conversations(conversations: DataFrame, tokenizer_path: str, learned_role: str = LEARNED_ROLE) -> DataFrame:
     """One row per conversation: conv_id, text, ids, in_loss (per token) and loss_spans (character ranges)."""
     name = share_file(conversations.sparkSession, tokenizer_path)
@@ -71,28 +108,8 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, learned_
 
     @F.arrow_udf("text string, ids array<int>, in_loss array<boolean>, loss_spans array<struct<begin: int, end: int>>")
     def render(column: pa.Array) -> pa.Array:
-        texts, learned = [], []
-        for turns in column.to_pylist():
-            parts, spans, at = [], [], 0
-            for row in turns:
-                head = f"{START}{row['role']}{SEPARATOR}"
-                begin = at + len(head)
-                at = begin + len(row["text"]) + len(END)
-                if row["role"] == learned_role:
-                    spans.append((begin, begin + len(row["text"])))
-                parts += [head, row["text"], END]
-            texts.append("".join(parts))
-            learned.append(np.array(spans, np.int64).reshape(-1, 2))
-        rows = []
-        for text, spans, tokens in zip(texts, learned, _tokenizer(name).encode_batch(texts, add_special_tokens=False)):
-            begins, ends = np.array(tokens.offsets, np.int64).reshape(-1, 2).T
-            inside = spans_inside(begins, ends, spans)
-            rows.append({"text": text, "ids": tokens.ids, "in_loss": inside.tolist(), "loss_spans": joined_spans(begins[inside], ends[inside])})
-        kind = pa.struct([
-            ("text", pa.string()), ("ids", pa.list_(pa.int32())), ("in_loss", pa.list_(pa.bool_())),
-            ("loss_spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))),
-        ])
-        return pa.array(rows, kind)
+        parts = [render_chats(column[rows].to_pylist(), _tokenizer(name), learned_role) for rows in conversation_ranges(column)]
+        return pa.concat_arrays(parts) if parts else pa.array([], RENDERED)
 
     turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return turns.select("conv_id", render("turns").alias("chat")).select("conv_id", "chat.*")

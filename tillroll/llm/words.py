@@ -63,16 +63,20 @@ def text_bytes(column: pa.Array) -> Texts:
     return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Row ranges holding up to ``limit`` bytes of text each; a longer text is a range of its own."""
-    offsets = text_bytes(column).offsets
+def ranges(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Row ranges holding up to ``limit`` bytes each, row ``i`` being ``offsets[i]`` to ``offsets[i + 1]``; a longer row is a range of its own."""
     begin = 0
-    while begin < len(column):
+    while begin < len(offsets) - 1:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + limit, "right")) - 1)
         yield slice(begin, end)
         begin = end
 
 
+def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Row ranges holding up to ``limit`` bytes of text each; a longer text is a range of its own."""
+    return ranges(text_bytes(column).offsets, limit)
+
+
 def find_words(texts: Texts) -> Words:
     inside = ~_SPACES[texts.data]
     before = np.empty_like(inside)
