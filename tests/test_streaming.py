@@ -66,6 +66,16 @@ def test_ingest_on_arrival(spark, workdir, dirs, mode):
     assert rows(table.select(*expected.columns)) == rows(expected)
 
 
+def test_markets_of_a_small_snapshot_are_written_side_by_side(spark, dirs):
+    bucket, checkpoint, target = dirs
+    land(bucket, "a.csv", "\n".join([HEADER, *[f"{i},A,MUG,1,1/5/2024 10:00,2.5,17,Market {i}" for i in range(60)]]) + "\n", 1_000_000)
+    run(ingest.ingest_on_arrival(spark, str(bucket), target, checkpoint))
+    table = read_sales_table(spark, target)
+    # File names begin with the number of the task that wrote them.
+    tasks = table.select(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)).distinct().count()
+    assert table.count() == 60 and tasks > 1
+
+
 def test_running_country_revenue(spark, dirs):
     bucket, checkpoint, output = dirs
     land(bucket, "a.csv", FIRST, 1_000_000)
