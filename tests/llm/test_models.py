@@ -141,11 +141,12 @@ def test_training_takes_each_text_once_and_no_more_than_stated(spark, monkeypatc
     # Labels made up for the test; one text has many copies, and many rows have none.
     rows = [(prose(i, 20), i % 2, "en") for i in range(60)] + [(prose(0, 20), 0, "en"), (None, 1, "en")] * 100
     docs = spark.createDataFrame(rows, "text string, toxic int, lang string")
-    sizes = []
-    fit = toxicity.fit_network
-    monkeypatch.setattr(toxicity, "fit_network", lambda found, labels: sizes.append(len(found)) or fit(found, labels, steps=1))
-    toxicity.train_toxicity(docs, max_toxic=12, max_clean=20)
-    assert sizes == [24]  # three quarters of 32
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 50)
+    parts = toxicity.training_parts(toxicity.labelled_texts(docs)).collect()
+    assert len(parts) == 4  # 160 labelled rows, at most 50 in a part
+    assert sorted(t.toxic for part in parts for t in part.texts) == [0] * 30 + [1] * 30
+    assert len({t.place for part in parts for t in part.texts}) == 60
+    assert toxicity.train_toxicity(docs) is not None
 
 
 def test_language_of_one_text_is_learned(spark):
