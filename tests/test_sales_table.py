@@ -1,7 +1,10 @@
 """Registering the sales folder as a SQL table, again and again, in one session."""
 
-from tillroll.sources.lake import query_sales, register_sales_table, write_sales_table
+from pyspark.sql import DataFrameWriter
+
+from tillroll.sources.lake import query_sales, read_sales_table, register_sales_table, write_sales_table
 from tillroll.sources.tables import sales_lines_table
+from tillroll.sources.versions import read_sales, replace_sales
 
 
 def test_register_replaces_a_shadowing_view_and_an_earlier_table(spark, small_tables, data_root, workdir):
@@ -16,3 +19,19 @@ def test_register_replaces_a_shadowing_view_and_an_earlier_table(spark, small_ta
     counted = query_sales(spark, "SELECT count(*) AS n FROM sales_reg WHERE country = :c", c="France").first().n
     assert counted == lines.filter("country = 'France'").count()
     spark.sql("DROP TABLE sales_reg")
+
+
+def test_markets_are_written_side_by_side_instead_of_sorted(spark, small_tables, workdir, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **named):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, *args, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    lines, before = sales_lines_table(spark, small_tables), spark.conf.get(setting)
+    write_sales_table(lines, str(workdir / "folder"))
+    replace_sales(lines, str(workdir / "versions"))
+    assert len(seen) == 2 and min(seen) > 1 and spark.conf.get(setting) == before
+    for table in (read_sales_table(spark, str(workdir / "folder")), read_sales(spark, str(workdir / "versions"))):
+        assert table.drop("country").exceptAll(lines.select(table.drop("country").columns)).isEmpty() and table.count() == lines.count()
