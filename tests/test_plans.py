@@ -50,6 +50,11 @@ def test_aggregations_combine_map_side(spark, small_tables):
     assert "partial_" in plan
 
 
+def test_lines_are_dealt_before_copies_are_counted(spark, small_tables):
+    above, exchange, below = plan_text(jobs.duplicate_lines(spark, small_tables)).partition("Exchange hashpartitioning")
+    assert exchange and "partial_count" in above and "Aggregate" not in below
+
+
 def test_filters_reach_the_scan(spark, small_tables):
     plan = plan_text(jobs.country_kpis(spark, small_tables))
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,United Kingdom)]" in plan

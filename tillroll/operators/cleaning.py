@@ -25,6 +25,9 @@ MISSING_CUSTOMER = "missing_customer"
 NON_POSITIVE = "non_positive"
 KEPT = "kept"
 
+# Lines that one task compares with each other.
+LINES_PER_TASK = 250_000
+
 
 def positive_sale() -> Column:
     """Quantity and unit price both strictly positive; null and NaN fail."""
@@ -138,11 +141,14 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Exact copies among landed lines: the eight text fields compared as written.
 
     ``raw`` has the header-spelled text columns; the file a line came in is
-    ignored. Copies are counted map-side before the shuffle, so a line
-    repeated very many times costs no more than one repeated twice.
+    ignored. Most lines have no copy, so counting before the shuffle would hold
+    nearly every line of a task in memory and save nothing. Lines are dealt first,
+    over as many tasks as their number needs.
     """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // LINES_PER_TASK)
     return (
-        raw.groupBy(*LANDED_HEADER)
+        raw.select(*LANDED_HEADER).repartition(tasks, *LANDED_HEADER)
+        .groupBy(*LANDED_HEADER)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
