@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans.refresh import run_sales_etl
 from tillroll.sources import lake
 from tillroll.sources.lake import append_sales_once, read_sales_table, register_sales_table
-from tillroll.sources.landed import read_sales_csv
+from tillroll.sources.landed import object_key, read_sales_csv
 from tillroll.streaming.ingest import ingest_on_arrival
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
@@ -146,3 +147,11 @@ def test_sql_shows_each_streamed_load(spark, workdir, mode):
         assert markets(spark, target) == (["Norway", "Spain"] if mode == "append" else [])
     finally:
         spark.sql("DROP TABLE sales")
+
+
+def test_only_encoded_paths_are_decoded(spark):
+    paths = ["file:/in/day/a+1.csv", "file:/in/day/a+1%20%2520.csv", "file:/out/a.csv"]
+    key = object_key(F.col("path"), "/in")
+    rows = spark.createDataFrame([(path,) for path in paths], "path string").select(key.alias("key")).collect()
+    assert [row.key for row in rows] == ["day/a+1.csv", "day/a+1 %20.csv", None]
+    assert "CASE WHEN contains(path, '%') THEN url_decode" in str(key)

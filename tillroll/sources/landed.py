@@ -103,8 +103,10 @@ def object_key(file_path: Column, key_root: str) -> Column:
     """The object key of a file: its path below ``key_root``.
 
     Spark gives file paths with special characters encoded; a plus sign stands for itself.
+    This runs for every line, so only paths that hold an encoded character are decoded.
     """
-    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    file_path = F.when(file_path.contains("%"), decoded).otherwise(file_path)
     root = key_root.rstrip("/")
     if "://" in root:
         root = "/" + root.split("://", 1)[1].split("/", 1)[1]
