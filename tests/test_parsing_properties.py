@@ -90,3 +90,10 @@ def test_strict_and_lenient_agree_on_valid_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     rows = df.select(strict_timestamp("d").alias("a"), lenient_invoice_date("d").alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_a_number_is_read_once_for_each_use(spark):
+    text = spark.createDataFrame([(" 2.5 ",), ("NaN",), ("",), (None,)], "unitprice string")
+    typed = text.select(strict_number("unitprice", "double").alias("unitprice"))
+    assert typed._jdf.queryExecution().optimizedPlan().toString().lower().count("try_cast") <= 1
+    assert [row[0] for row in typed.collect()] == [2.5, None, None, None]

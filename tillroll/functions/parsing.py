@@ -41,17 +41,13 @@ def _number(trimmed: Column, data_type: str) -> Column:
 
 
 def strict_number(name: str, data_type: str) -> Column:
-    """A trimmed numeric field cast to ``data_type``; non-numbers raise."""
+    """A trimmed numeric field cast to ``data_type``; non-numbers raise.
+
+    Null tokens are no numbers either, so only text that gives none is compared with them.
+    """
     trimmed = F.trim(F.col(name))
-    parsed = _number(trimmed, data_type)
-    return (
-        F.when(is_null_token(trimmed), F.lit(None).cast(data_type))
-        .when(
-            parsed.isNull(),
-            F.raise_error(F.concat(F.lit(f"{name} is not a number: "), F.col(name))).cast(data_type),
-        )
-        .otherwise(parsed)
-    )
+    no_number = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), F.col(name))).cast(data_type)
+    return F.coalesce(_number(trimmed, data_type), F.when(~is_null_token(trimmed), no_number))
 
 
 def lenient_number(name: str, data_type: str) -> Column:
