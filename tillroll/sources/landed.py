@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +33,7 @@ from tillroll.schema import (
     SOURCE_FILE,
     UPLOADED_AT,
 )
-from tillroll.sources.storage import first_line, literal_path
-
-# Headers read at the same time; each takes one short request.
-HEADER_READERS = 32
+from tillroll.sources.storage import first_lines, literal_path
 
 
 def normalize_header_name(name: str) -> str:
@@ -84,18 +80,17 @@ def exports_by_header(
     paths = [path] if isinstance(path, str) else list(path)
     files = spark.read.schema("line string").options(**csv_read_options(encoding, multiline)).csv(paths).inputFiles()
 
-    def names(file: str) -> tuple[str, ...]:
-        line = first_line(spark, file).decode(encoding)
+    def names(first_line: bytes) -> tuple[str, ...]:
+        line = first_line.decode(encoding)
         if not multiline:
             line = line.removeprefix(BOM_CHAR).removeprefix(BOM_LATIN1)
         return tuple(next(csv.reader([line]), ()))
 
     groups: dict[tuple[str, ...], tuple[tuple[str, ...], list[str]]] = {}
-    with ThreadPoolExecutor(HEADER_READERS) as readers:
-        for file, found in zip(files, readers.map(names, files)):
-            if found:
-                # Spark compares headers regardless of case.
-                groups.setdefault(tuple(name.lower() for name in found), (found, []))[1].append(file)
+    for file, found in zip(files, map(names, first_lines(spark, files))):
+        if found:
+            # Spark compares headers regardless of case.
+            groups.setdefault(tuple(name.lower() for name in found), (found, []))[1].append(file)
     return dict(groups.values())
 
 
