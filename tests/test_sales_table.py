@@ -1,7 +1,10 @@
 """Registering the sales folder as a SQL table, again and again, in one session."""
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tillroll.schema import SALES_SCHEMA
+from tillroll.sources import lake
 from tillroll.sources.lake import query_sales, read_sales_table, register_sales_table, write_sales_table
 from tillroll.sources.tables import sales_lines_table
 from tillroll.sources.versions import read_sales, replace_sales
@@ -35,3 +38,21 @@ def test_markets_are_written_side_by_side_instead_of_sorted(spark, small_tables,
     assert len(seen) == 2 and min(seen) > 1 and spark.conf.get(setting) == before
     for table in (read_sales_table(spark, str(workdir / "folder")), read_sales(spark, str(workdir / "versions"))):
         assert table.drop("country").exceptAll(lines.select(table.drop("country").columns)).isEmpty() and table.count() == lines.count()
+
+
+def test_only_lines_of_small_markets_are_shuffled(spark, workdir, monkeypatch):
+    shuffled, rebalanced = [], lake.rebalanced
+
+    def record(df, partition_by):
+        shuffled.extend(row[0] for row in df.select(partition_by).distinct().collect())
+        return rebalanced(df, partition_by)
+
+    monkeypatch.setattr(lake, "rebalanced", record)
+    monkeypatch.setattr(lake, "LARGE_MARKET", 50)
+    country = F.when(F.col("id") < 80, "Large").when(F.col("id") < 90, "Small").when(F.col("id") < 95, "")
+    given = {"quantity": F.col("id"), "country": country}
+    lines = spark.range(100).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields])
+    lake.write_sales_table(lines, str(workdir / "sales"))
+    assert set(shuffled) == {"Small", "", None}
+    found = {(row.quantity, row.country) for row in lake.read_sales_table(spark, str(workdir / "sales")).collect()}
+    assert found == {(i, "Large" if i < 80 else "Small" if i < 90 else None) for i in range(100)}

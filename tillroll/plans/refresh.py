@@ -1,8 +1,8 @@
 """Full refresh of the sales table from the landed exports.
 
-Read, clean and write form one Spark job: the scan, typing, filters and
-projections fuse into a single stage, and the only shuffle is the rebalance
-that lays the rows out by country for the write. Lines read and lines kept
+The scan, typing, filters and projections fuse into a single stage, whose lines
+are stored once before they are written by country; only lines of small markets
+are shuffled for that. Lines read and lines kept
 are counted on the way through with ``observe``, so reporting them costs no
 extra pass over the data.
 """
