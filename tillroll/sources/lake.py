@@ -129,7 +129,8 @@ def append_sales_once(df: DataFrame, path: str, written: str) -> None:
     make_folder(spark, path)
     if not path_exists(spark, written):
         staging = staging_beside(path)
-        _write(rebalanced(_sales_rows(df), PARTITION_COLUMN), staging, "errorifexists", PARTITION_COLUMN)
+        with few_files(_sales_rows(df), PARTITION_COLUMN) as lines:
+            _write(lines, staging, "errorifexists", PARTITION_COLUMN)
         move_folder(spark, staging, written)
     for name in list_names(spark, written):
         if name.startswith(f"{PARTITION_COLUMN}="):
