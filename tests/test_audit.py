@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+
 from tests.oracle import assert_same_rows, spark_rows
 from tillroll.operators.markets import kpis_by_country
 from tillroll.plans.audit import audited_sales_load
 from tillroll.sources.versions import read_sales
+from tillroll.streaming import live
 from tillroll.streaming.live import DASHBOARD_SCHEMA, live_sales_dashboard, read_dashboard
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
@@ -59,3 +62,45 @@ def test_dashboard_follows_arriving_exports(spark, workdir):
     finally:
         spark.sql("DROP VIEW IF EXISTS live_sales")
         spark.sql("DROP TABLE IF EXISTS live_sales_loads")
+
+
+def run_dashboard(spark, workdir):
+    """One run over the exports that have landed; the figures as (orders, customers) of each market."""
+    output = str(workdir / "dashboard")
+    live_sales_dashboard(spark, str(workdir / "in"), str(workdir / "sales"), output, str(workdir / "check"), "live_once").awaitTermination()
+    return {row.country: (row.total_orders, row.total_customers) for row in read_dashboard(spark, output).collect()}
+
+
+@pytest.fixture()
+def live_once(spark):
+    yield
+    spark.sql("DROP VIEW IF EXISTS live_once")
+    spark.sql("DROP TABLE IF EXISTS live_once_loads")
+
+
+def test_dashboard_reads_each_export_once(spark, workdir, monkeypatch, live_once):
+    export(workdir / "in", "a.csv", GOOD, GOOD, "2,A,MUG,1,1/5/2024 10:00,2.5,18,\n", "3,A,MUG,1,1/5/2024 10:00,2.5,19,a'b:c%+ \n")
+    add = live.append_sales
+
+    def add_then_move_exports(*args):
+        version = add(*args)
+        (workdir / "in" / "a.csv").rename(workdir / "a.csv")
+        return version
+
+    monkeypatch.setattr(live, "append_sales", add_then_move_exports)
+    assert run_dashboard(spark, workdir) == {"France": (1, 1), None: (1, 1), "a'b:c%+ ": (1, 1)}
+
+
+def test_repeated_batch_brings_the_figures_up_to_date(spark, workdir, monkeypatch, live_once):
+    export(workdir / "in", "a.csv", GOOD, "2,A,MUG,1,1/5/2024 10:00,2.5,18,\n")
+
+    def stop(*args):
+        raise RuntimeError("stopped before the figures were written")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(live, "replace_table", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            run_dashboard(spark, workdir)
+    assert read_sales(spark, str(workdir / "sales")).count() == 2
+    assert run_dashboard(spark, workdir) == {"France": (1, 1), None: (1, 1)}
+    assert read_sales(spark, str(workdir / "sales")).count() == 2
