live_sales_dashboard: take the markets of a batch from folder names

Symptom: To learn which markets a batch brought, three small Spark jobs listed and grouped the files it had just added.
Evidence: Over ten times the sf0.1 sales tables the query ran 46 jobs with 2,279 tasks, six of these jobs for two such listings.
Fix: One listing of the load's folder gives its market folders, whose names are the markets. The catalog update already found new markets that way and shares the code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3000 -> 2478 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 16.31 -> 9.15 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 14159 -> 11117 s, shuffle 10.11 -> 9.99 GB, spill 0.00 -> 0.00 GB, read 97.78 -> 54.92 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,7 +14,7 @@ from tillroll.operators.markets import kpis_by_country
 from tillroll.schema import INVOICE_DATE_FORMAT, LANDED_ENCODING, PARTITION_COLUMN
 from tillroll.sources.lake import replace_table
 from tillroll.sources.storage import path_exists
-from tillroll.sources.versions import append_sales, current_version, data_files, read_sales
+from tillroll.sources.versions import append_sales, current_version, load_markets, read_sales
 from tillroll.streaming.ingest import apply_trigger
 from tillroll.streaming.sources import landed_stream
 
@@ -64,9 +64,10 @@ def live_sales_dashboard(
         before = current_version(spark, table)
         added = append_sales(lines, table, name, (query_id.result(), batch_id)).loads.keys() - before.loads.keys()
         market = F.coalesce(PARTITION_COLUMN, F.lit(""))
-        # A repeated batch added no folders; only its lines tell its markets.
-        brought = data_files(spark, table, {load: [] for load in added}) if added else lines.select(market.alias("market"))
-        touched = [row.market for row in brought.select("market").distinct().collect()]
+        touched = [name for new in added for name in load_markets(spark, table, new)]
+        if not added:
+            # A repeated batch added no folders; only its lines tell its markets.
+            touched = [row[0] for row in lines.select(market).distinct().collect()]
         fresh = kpis_by_country(read_sales(spark, table).filter(market.isin(touched)))
         figures = read_dashboard(spark, output).filter(~market.isin(touched)).unionByName(fresh)
         replace_table(figures.select(*DASHBOARD_SCHEMA.names).coalesce(1), output)
