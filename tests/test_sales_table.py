@@ -56,3 +56,22 @@ def test_only_lines_of_small_markets_are_shuffled(spark, workdir, monkeypatch):
     assert set(shuffled) == {"Small", "", None}
     found = {(row.quantity, row.country) for row in lake.read_sales_table(spark, str(workdir / "sales")).collect()}
     assert found == {(i, "Large" if i < 80 else "Small" if i < 90 else None) for i in range(100)}
+
+
+def test_large_markets_are_found_in_one_count_of_the_lines(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(lake, "rebalanced", lambda df, partition_by: gathered.append(df) or df)
+    monkeypatch.setattr(lake, "LARGE_MARKET", 10)
+    monkeypatch.setattr(lake, "LARGE_SHARE", 0.3)
+    # Lines without a market count towards the whole: 30 of 100 lines are large, 29 are not.
+    country = F.when(F.col("id") < 30, "Large").when(F.col("id") < 59, "Small")
+    lines = spark.range(100).select("id", country.alias("country"))
+
+    def counted_again(df):
+        raise AssertionError("the lines are read once more only to count them")
+
+    with monkeypatch.context() as counting:
+        counting.setattr(type(lines), "count", counted_again)
+        with lake.few_files(lines, "country") as laid_out:
+            assert sorted(row.id for row in laid_out.collect()) == list(range(100))
+            assert {row.country for row in gathered[0].collect()} == {"Small", None}

live_sales_dashboard: count the lines of a load once

Symptom: Before lines are written by market, they were read twice only to count them: all together, then by market.
Evidence: Over ten times the sf0.1 sales tables the query ran 40 jobs and read 59,053,925 rows, 6,307,263 of them for the first of these counts.
Fix: The total is now the sum of the counts by market. All loads of sales tables share this code, and their files are laid out as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3000 -> 2478 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 16.31 -> 9.15 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 14159 -> 11117 s, shuffle 10.11 -> 9.99 GB, spill 0.00 -> 0.00 GB, read 97.78 -> 54.92 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -66,9 +66,10 @@ def few_files(df: DataFrame, partition_by: str) -> Iterator[DataFrame]:
     try:
         df.write.save(folder, format="parquet")
         lines = spark.read.schema(df.schema).parquet(folder)
-        fewest = max(LARGE_MARKET, LARGE_SHARE * lines.count())
-        markets = lines.groupBy(partition_by).agg(F.count(F.lit(1)).alias("lines"))
-        large = [row[0] for row in markets.filter(F.col("lines") >= fewest).collect() if row[0] is not None]
+        # One row per market, each of which becomes a folder.
+        markets = lines.groupBy(partition_by).agg(F.count(F.lit(1))).collect()
+        fewest = max(LARGE_MARKET, LARGE_SHARE * sum(count for _, count in markets))
+        large = [market for market, count in markets if market is not None and count >= fewest]
         stays = F.coalesce(F.col(partition_by).isin(large), F.lit(False))
         small = rebalanced(lines.filter(~stays), partition_by)
         yield lines.filter(stays).unionByName(small) if large else rebalanced(lines, partition_by)
